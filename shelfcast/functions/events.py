@@ -33,13 +33,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(value="value") -> Column:
+    return F.trim(_col(value), F.lit(WHITESPACE))
+
+
 def parsed_line(value="value") -> Column:
     """The line as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(F.trim(_col(value), F.lit(WHITESPACE)))
+    return F.try_parse_json(trimmed(value))
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+def is_object(v: Column, value="value") -> Column:
+    """True for a line that is a JSON object: valid JSON whose text opens with a brace."""
+    return v.isNotNull() & trimmed(value).startswith("{")
 
 
 def _member(v: Column, name: str) -> Column:
@@ -62,17 +67,21 @@ def int_member(v: Column, name: str) -> Column:
 
 
 def iso_timestamp(text: Column) -> Column:
-    """ISO date-time text as a timestamp; UTC unless the text names a zone."""
+    """ISO date-time text as a timestamp; UTC unless the text names a zone.
+
+    The layout is checked strictly by pattern; the conversion itself is
+    Spark's ISO-8601 string-to-timestamp cast, given an explicit zone so the
+    session zone never matters.
+    """
     has_zone = text.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})\z")
     zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(ISO_TIMESTAMP_PATTERN),
-                  F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")))
+    return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))
 
 
 def event_columns(value="value") -> dict[str, Column]:
     """Column expressions of one parsed line: is_event, event_time, ids, sales."""
     v = parsed_line(value)
-    obj = is_object(v)
+    obj = is_object(v, value)
     ts_text = string_member(v, "timestamp")
     return {
         "is_event": obj,
@@ -86,17 +95,25 @@ def event_columns(value="value") -> dict[str, Column]:
 def with_events(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Add the parsed event columns to every line (null members for junk lines).
 
-    The variant is parsed once per line in a projection; later projections
-    only read members from it.
+    The line is parsed once into a variant and each member is read from it
+    once.  The members leave that projection through a one-row ``inline``
+    generator: filters cannot be pushed beneath a generator, so Catalyst
+    never copies the JSON parse into a filter, and the timestamp text is
+    converted from a plain column afterwards.
     """
     parsed = lines.select(*keep, F.col(value), parsed_line(value).alias("_v"))
     v = F.col("_v")
-    obj = is_object(v)
-    return (parsed.select(*keep, F.col(value), obj.alias("is_event"),
-                          F.when(obj, iso_timestamp(string_member(v, "timestamp"))).alias("event_time"),
-                          F.when(obj, string_member(v, "product_id")).alias("product_id"),
-                          F.when(obj, string_member(v, "store_id")).alias("store_id"),
-                          F.when(obj, int_member(v, "sales")).alias("sales")))
+    obj = is_object(v, value)
+    fields = F.struct(*[F.col(k) for k in keep], F.col(value).alias(value),
+                      obj.alias("is_event"),
+                      F.when(obj, string_member(v, "timestamp")).alias("_ts_text"),
+                      F.when(obj, string_member(v, "product_id")).alias("product_id"),
+                      F.when(obj, string_member(v, "store_id")).alias("store_id"),
+                      F.when(obj, int_member(v, "sales")).alias("sales"))
+    members = parsed.select(F.inline(F.array(fields)))
+    return members.select(*keep, value, "is_event",
+                          iso_timestamp(F.col("_ts_text")).alias("event_time"),
+                          "product_id", "store_id", "sales")
 
 
 def parse_events(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
