@@ -22,32 +22,41 @@ import numpy as np
 
 
 def _best_split(x: np.ndarray, y: np.ndarray, w: np.ndarray):
-    """Best (feature, threshold, score) over all features, or None.
+    """Best (feature, threshold) of a node, or None when no feature varies.
 
-    The score is the weighted between-child sum of squares; the threshold
-    lies halfway between adjacent present values.
+    The score of a split is the weighted between-child sum of squares; the
+    best is the highest score, ties going to the lower feature and then the
+    lower threshold.  Thresholds lie halfway between adjacent present values.
+    All features are scored from one weighted bin count over a shared axis
+    (feature ``f`` occupies bins ``offset[f] .. offset[f] + span[f] - 1``).
     """
-    best = None
-    for f in range(x.shape[1]):
-        col = x[:, f]
-        lo = int(col.min())
-        span = int(col.max()) - lo + 1
-        if span < 2:
-            continue
-        wsum = np.bincount(col - lo, weights=w, minlength=span)
-        ysum = np.bincount(col - lo, weights=w * y, minlength=span)
-        present = np.nonzero(wsum > 0)[0]
-        if present.size < 2:
-            continue
-        cw = np.cumsum(wsum[present])[:-1]
-        cy = np.cumsum(ysum[present])[:-1]
-        tw, ty = cw[-1] + wsum[present[-1]], cy[-1] + ysum[present[-1]]
-        score = cy * cy / cw + (ty - cy) ** 2 / (tw - cw)
-        i = int(np.argmax(score))
-        if best is None or score[i] > best[2] + 1e-12 * abs(best[2]):
-            threshold = (present[i] + present[i + 1]) / 2.0 + lo
-            best = (f, threshold, float(score[i]))
-    return best
+    lo = x.min(axis=0)
+    span = x.max(axis=0) - lo + 1
+    if np.all(span < 2):
+        return None
+    k = x.shape[1]
+    offset = np.concatenate(([0], np.cumsum(span)[:-1]))
+    codes = (x - lo + offset).ravel(order="F")
+    bins = int(span.sum())
+    wsum = np.bincount(codes, weights=np.tile(w, k), minlength=bins)
+    ysum = np.bincount(codes, weights=np.tile(w * y, k), minlength=bins)
+    seg = np.repeat(np.arange(k), span)
+    cw, cy = np.cumsum(wsum), np.cumsum(ysum)
+    base_w = np.concatenate(([0.0], cw))[offset][seg]
+    base_y = np.concatenate(([0.0], cy))[offset][seg]
+    left_w, left_y = cw - base_w, cy - base_y
+    total_w, total_y = float(w.sum()), float((w * y).sum())
+    valid = (wsum > 0) & (left_w < total_w * (1 - 1e-12))
+    if not valid.any():
+        return None
+    right_w = np.where(valid, total_w - left_w, 1.0)
+    safe_left = np.where(valid, left_w, 1.0)
+    score = np.where(valid, left_y * left_y / safe_left + (total_y - left_y) ** 2 / right_w, -np.inf)
+    i = int(np.argmax(score))
+    f = int(seg[i])
+    end = int(offset[f] + span[f])
+    j = i + 1 + int(np.nonzero(wsum[i + 1:end] > 0)[0][0])
+    return f, (i + j) / 2.0 - offset[f] + lo[f]
 
 
 def _predict_tree(x, y, w, queries, out, idx):
@@ -56,17 +65,17 @@ def _predict_tree(x, y, w, queries, out, idx):
     while stack:
         rows, q = stack.pop()
         wr, yr = w[rows], y[rows]
-        total = wr.sum()
-        mean = float((wr * yr).sum() / total)
+        mean = float((wr * yr).sum() / wr.sum())
         if rows.size < 2 or np.all(yr == yr[0]):
             out[q] = mean
             continue
-        split = _best_split(x[rows], yr, wr)
+        xr = x[rows]
+        split = _best_split(xr, yr, wr)
         if split is None:
             out[q] = mean
             continue
-        f, thr, _ = split
-        go_left = x[rows, f] <= thr
+        f, thr = split
+        go_left = xr[:, f] <= thr
         q_left = queries[q, f] <= thr
         if q_left.any():
             stack.append((rows[go_left], q[q_left]))

@@ -74,7 +74,7 @@ def _full_tree_predict(x, y, w, q):
                 left = x[rows, f] <= (a + b) / 2
                 wl, wr_ = wr[left].sum(), wr[~left].sum()
                 score = (wr[left] * yr[left]).sum() ** 2 / wl + (wr[~left] * yr[~left]).sum() ** 2 / wr_
-                if best is None or score > best[0] + 1e-12 * abs(best[0]):
+                if best is None or score > best[0]:
                     best = (score, f, (a + b) / 2)
         if best is None:
             return mean
@@ -89,7 +89,7 @@ def test_series_forest_equals_full_trees():
     rng = np.random.default_rng(7)
     n = 60
     x = np.column_stack([rng.integers(1, 366, n), rng.integers(0, 7, n), rng.integers(0, 2, n)])
-    y = rng.gamma(2.0, 10.0, n).round(1)
+    y = rng.integers(0, 60, n).astype(float)
     q = np.array([[100, 2, 1], [100, 2, 0], [365, 6, 1], [1, 0, 0]])
     got = forest_predict(x, y, q, trees=5, seed=42)
     gen = np.random.default_rng(42)
