@@ -78,6 +78,24 @@ def run_forecast(spark: SparkSession, data_dir: str,
     return features, forecasts, alerts.select(*ALERT_COLUMNS)
 
 
+def forecast_job(spark: SparkSession, data_dir: str, forecasts_target: str, alerts_target: str,
+                 config: ForecastConfig = ForecastConfig(),
+                 partition_by_date: bool = False) -> dict:
+    """Run the batch forecast from one entry point and publish its results.
+
+    Forecasts and batch alerts each become a new run of their tables (the
+    forecasts optionally partitioned by forecast date); an empty result
+    writes nothing and leaves the stored run current.  Stream alerts live in
+    a table of their own and are never touched here.
+    """
+    from shelfcast.plans.stored import publish_alerts
+    from shelfcast.sources.store import append_run
+    _, forecasts, alerts = run_forecast(spark, data_dir, config)
+    parts = ("forecast_date",) if partition_by_date else ()
+    return {"forecasts": append_run(forecasts, forecasts_target, partition_by=parts),
+            "alerts": publish_alerts(spark, alerts, alerts_target)}
+
+
 # -- queries -----------------------------------------------------------------
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,3 +146,17 @@ def test_what_if_same_under_any_partitioning(spark, sf_small):
          whatif.score_requests(train.repartition(7), requests.repartition(3),
                                requests_per_task=1).collect()}
     assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], rel=1e-12) for k in a)
+
+
+def test_forecast_job_publishes_runs(spark, sf_small, tmp_path):
+    from shelfcast.sources.store import read_latest_run
+    fc_target, al_target = str(tmp_path / "forecasts"), str(tmp_path / "alerts")
+    runs = forecast.forecast_job(spark, sf_small, fc_target, al_target,
+                                 forecast.ALL_STORES, partition_by_date=True)
+    assert runs["forecasts"] is not None
+    stored_fc = read_latest_run(spark, fc_target)
+    assert stored_fc.count() == forecast.forecast_all_series(spark, sf_small).count()
+    run_folder = tmp_path / "forecasts" / f"run_id={runs['forecasts']}"
+    assert any(p.name.startswith("forecast_date=") for p in run_folder.iterdir())
+    if runs["alerts"] is not None:
+        assert read_latest_run(spark, al_target).count() > 0
