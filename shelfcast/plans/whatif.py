@@ -88,6 +88,12 @@ def score_requests(train: DataFrame, requests: DataFrame,
                             F.dayofyear("target_date").alias("target_doy"),
                             weekday_monday0("target_date").alias("target_weekday")))
     group = [*SERIES_KEYS, "_bucket"]
+    # The groups are small in bytes but costly in CPU, so both sides are
+    # hash-partitioned to an explicit task count (adaptive execution would
+    # otherwise merge them into a few partitions by size).
+    tasks = max(4 * train.sparkSession.sparkContext.defaultParallelism, 1)
+    hist = hist.repartition(tasks, *group)
+    reqs = reqs.repartition(tasks, *group)
     return hist.groupBy(*group).cogroup(reqs.groupBy(*group)).applyInPandas(
         _fit_and_score, PREDICTION_SCHEMA)
 
