@@ -6,7 +6,7 @@ feature, so every store gets the same forecast for a family and day; the
 feature list is a parameter for callers who want otherwise.
 
 MLlib trains the forest distributed: each iteration aggregates split
-statistics per partition and only those statistics reach the driver.
+statistics per partition and only those statistics reach Spark's driver.
 """
 
 from __future__ import annotations

@@ -85,12 +85,13 @@ def _full_tree_predict(x, y, w, q):
     return np.array([grow(idx, p) for p in q])
 
 
-def test_series_forest_equals_full_trees():
-    rng = np.random.default_rng(7)
+@pytest.mark.parametrize("seed", [7, 8, 9])
+def test_series_forest_equals_full_trees(seed):
+    rng = np.random.default_rng(seed)
     n = 60
     x = np.column_stack([rng.integers(1, 366, n), rng.integers(0, 7, n), rng.integers(0, 2, n)])
     y = rng.integers(0, 60, n).astype(float)
-    q = np.array([[100, 2, 1], [100, 2, 0], [365, 6, 1], [1, 0, 0]])
+    q = np.array([[100, 2, 1], [100, 2, 0], [365, 6, 1], [1, 0, 0], [400, 9, 3], [0, 0, 0]])
     got = forest_predict(x, y, q, trees=5, seed=42)
     gen = np.random.default_rng(42)
     total = np.zeros(len(q))
