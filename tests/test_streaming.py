@@ -104,3 +104,15 @@ def test_restart_neither_loses_nor_repeats(spark, tmp_path):
     alerts = surge.stored_alerts(spark, config.sink).collect()
     assert sorted((a["alert_date"].astimezone(UTC).strftime("%H:%M:%S"), a["total_sales"])
                   for a in alerts) == [("08:00:30", 165), ("08:01:00", 165)]
+
+
+def test_snapshot_query_shows_whole_table(spark, tmp_path):
+    source = str(tmp_path / "source")
+    _write_batches(spark, source, BATCHES)
+    config = surge.StreamConfig(source=source, sink=str(tmp_path / "unused"),
+                                checkpoint=str(tmp_path / "checkpoint"), files_per_trigger=1)
+    query = surge.start_snapshot(spark, config, fmt="memory", query_name="surge_snapshot",
+                                 available_now=True)
+    query.awaitTermination()
+    table = spark.table("surge_snapshot")
+    assert _totals_by_end(table) == {"08:00:30": 165, "08:01:00": 165}
