@@ -78,20 +78,6 @@ def iso_timestamp(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))
 
 
-def event_columns(value="value") -> dict[str, Column]:
-    """Column expressions of one parsed line: is_event, event_time, ids, sales."""
-    v = parsed_line(value)
-    obj = is_object(v, value)
-    ts_text = string_member(v, "timestamp")
-    return {
-        "is_event": obj,
-        "event_time": F.when(obj, iso_timestamp(ts_text)),
-        "product_id": F.when(obj, string_member(v, "product_id")),
-        "store_id": F.when(obj, string_member(v, "store_id")),
-        "sales": F.when(obj, int_member(v, "sales")),
-    }
-
-
 def with_events(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Add the parsed event columns to every line (null members for junk lines).
 

@@ -29,9 +29,6 @@ from shelfcast.schemas import SERIES_KEYS
 from shelfcast.session import checkpoint_root
 from shelfcast.sources.history import load_current_history
 
-FORECAST_COLUMNS = ["store_nbr", "family", "forecast_date", "predicted_sales"]
-
-
 @dataclass(frozen=True)
 class ForecastConfig:
     """Settings of one forecast run."""

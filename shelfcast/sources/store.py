@@ -150,7 +150,7 @@ def write_csv(df: DataFrame, path: str, run_id: str | None = None) -> str | None
     The new run supersedes earlier extracts for readers of the latest run;
     spaces around values are kept, since family names are compared exactly.
     """
-    return append_run(df, path, fmt="csv", run_id=run_id) if not df.isEmpty() else None
+    return append_run(df, path, fmt="csv", run_id=run_id)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:

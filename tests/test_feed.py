@@ -3,8 +3,6 @@ made up for the test)."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from shelfcast.functions.events import parse_events
 from shelfcast.operators.windows import flatten_windows, surge_alerts, window_totals
 from shelfcast.plans.feed import first_deliveries, quarantine_lines
@@ -83,4 +81,3 @@ def test_redelivery_keeps_first_copy(spark):
 def test_parse_plan_stays_in_jvm(spark):
     plan = parse_events(_lines(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F  # functions module used by the other tests
