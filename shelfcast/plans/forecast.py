@@ -37,20 +37,23 @@ class ForecastConfig:
     horizon: int = 7
     forest: ForestSettings = field(default_factory=ForestSettings)
     baseline: str = "peak"
-    fit_partitions: int = 16
+    fit_partitions: int | None = None
 
 
-def materialise(df: DataFrame, partitions: int, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+def materialise(df: DataFrame, partitions: int | None = None,
+                keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Pin a table's partitioning and order, then cut its lineage with a
     reliable checkpoint in the shared checkpoint folder.
 
-    A fixed partitioning also makes the forest's per-partition sampling, and
-    so its output, repeatable from run to run.
+    Without an explicit count, adaptive execution sizes the partitions from
+    the shuffled bytes, so a small training table is not scattered over many
+    tiny tasks and a large one still spreads out.  Either way the layout is a
+    function of the data, which makes the forest's per-partition sampling,
+    and so its output, repeatable from run to run.
     """
     checkpoint_root(df.sparkSession)
-    return (df.repartition(partitions, *keys)
-              .sortWithinPartitions(*keys, "date")
-              .checkpoint(eager=True))
+    spread = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
+    return spread.sortWithinPartitions(*keys, "date").checkpoint(eager=True)
 
 
 def features_for(spark: SparkSession, data_dir: str, since=DEFAULT_SINCE,
@@ -148,7 +151,7 @@ def forecast_demand_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts
 
 
-ALL_STORES = ForecastConfig(stores=None, fit_partitions=64)
+ALL_STORES = ForecastConfig(stores=None)
 
 
 def forecast_all_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,3 +161,10 @@ def test_forecast_job_publishes_runs(spark, sf_small, tmp_path):
     assert any(p.name.startswith("forecast_date=") for p in run_folder.iterdir())
     if runs["alerts"] is not None:
         assert read_latest_run(spark, al_target).count() > 0
+
+
+def test_forecast_is_repeatable(spark, sf_small):
+    def run():
+        return sorted((r["store_nbr"], r["family"], str(r["forecast_date"]), r["predicted_sales"])
+                      for r in forecast.forecast_next_week(spark, sf_small).collect())
+    assert run() == run()
