@@ -134,3 +134,10 @@ APPROX_DISTINCT_PRODUCTS_EXACT_SQL = f"""WITH {PARSED_LINES_CTE}
 SELECT store_id, CAST(timezone('UTC', event_time) AS DATE) AS sale_date, count(*) AS events,
        count(DISTINCT product_id) AS products
 FROM events WHERE event_time IS NOT NULL AND store_id IS NOT NULL GROUP BY ALL"""
+
+SURGE_ALERTS_BY_STORE_SQL = f"""WITH {EVENT_WINDOWS_CTE},
+alerts AS (SELECT * FROM window_totals WHERE total_sales > 50)
+SELECT store_id, count(*) AS alerts, count(DISTINCT product_id) AS products,
+       CAST(max(total_sales) AS BIGINT) AS peak_total,
+       min(window_end) AS first_alert, max(window_end) AS last_alert
+FROM alerts GROUP BY store_id"""

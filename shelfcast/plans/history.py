@@ -353,3 +353,18 @@ def whatif_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return h.select("store_nbr", "family", "date", F.dayofyear("date").alias("day_of_year"),
                     weekday_monday0("date").alias("weekday"),
                     promo_flag("onpromotion").alias("is_promo"), "sales")
+
+
+def weekly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold per store and ISO week (Monday start) over the current history.
+
+    ``week_start`` is the Monday of the week; ``family_days`` counts the
+    store's family rows in it and ``sales_rows`` those with a usable value.
+    """
+    h = load_current_history(spark, data_dir)
+    week_start = F.date_sub("date", weekday_monday0("date"))
+    return (h.groupBy("store_nbr", week_start.alias("week_start"))
+             .agg(F.coalesce(F.sum(F.when(_usable_sales(), F.col("sales"))), F.lit(0.0))
+                   .alias("total_sales"),
+                  F.count(F.lit(1)).alias("family_days"),
+                  F.count(F.when(_usable_sales(), F.lit(1))).alias("sales_rows")))

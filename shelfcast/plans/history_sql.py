@@ -161,3 +161,10 @@ spread AS (
     FROM versions GROUP BY store_nbr, family, date HAVING count(*) >= 2)
 SELECT store_nbr, family, date, versions, min_sales, max_sales, current_sales, last_ingested_at
 FROM spread JOIN current USING (store_nbr, family, date)"""
+
+WEEKLY_STORE_SALES_SQL = f"""WITH {CURRENT_HISTORY_CTE}
+SELECT store_nbr, CAST(date - CAST(isodow(date) - 1 AS INTEGER) AS DATE) AS week_start,
+       coalesce(sum(sales) FILTER (WHERE NOT isnan(sales)), 0.0) AS total_sales,
+       count(*) AS family_days,
+       count(*) FILTER (WHERE sales IS NOT NULL AND NOT isnan(sales)) AS sales_rows
+FROM current_history GROUP BY ALL"""
