@@ -62,7 +62,7 @@ def test_complete_mode_counts_late_events(spark, tmp_path):
     config = _run(spark, tmp_path, "complete")
     totals = surge.latest_totals(spark, config.sink, complete=True)
     assert _totals_by_end(totals) == {"08:00:30": 165, "08:01:00": 165}
-    alerts = surge.stored_alerts(spark, config.sink, complete=True).collect()
+    alerts = surge.alerts_for(spark, config).collect()
     assert sorted(a["message"] for a in alerts) == ["Real-time surge! 165 items sold in last minute."] * 2
 
 
@@ -116,3 +116,11 @@ def test_snapshot_query_shows_whole_table(spark, tmp_path):
     query.awaitTermination()
     table = spark.table("surge_snapshot")
     assert _totals_by_end(table) == {"08:00:30": 165, "08:01:00": 165}
+
+
+def test_threshold_comes_from_the_configuration(spark, tmp_path):
+    config = _run(spark, tmp_path, "update", watermark="2 minutes")
+    import dataclasses
+    strict = dataclasses.replace(config, threshold=65)
+    assert surge.alerts_for(spark, config).count() == 2
+    assert surge.alerts_for(spark, strict).count() == 0
