@@ -16,7 +16,7 @@ from shelfcast.functions.dates import (iso_weekday, promo_flag, strict_date, wee
                                        year_range)
 from shelfcast.operators.series import (date_gaps, moving_average, recent_rows,
                                         series_row_counts as _series_row_counts, training_slice)
-from shelfcast.schemas import HISTORY, HISTORY_KEYS, SERIES_KEYS
+from shelfcast.schemas import HISTORY, HISTORY_KEYS, RAW_DAILY_SALES, SERIES_KEYS
 from shelfcast.session import scratch_path
 from shelfcast.sources import store
 from shelfcast.sources.history import (HISTORY_COLUMNS, load_current_history, rejection_reason,
@@ -184,12 +184,15 @@ def history_sources(data_dir: str, stored_history: str | None = None,
     for extract in (three_store_extract, one_store_extract):
         if extract:
             sources.append({"path": extract, "format": "csv", "csv": True})
-    sources.append({"path": table_path(data_dir, "daily_sales"), "format": "parquet", "raw": True})
+    sources.append({"path": table_path(data_dir, "daily_sales"), "format": "parquet",
+                    "schema": RAW_DAILY_SALES, "raw": True})
     return sources
 
 
 def first_history(spark: SparkSession, sources: list[dict]) -> DataFrame:
     """History rows (date typed) from the first source that exists and has rows."""
+    from shelfcast.session import use_utc
+    use_utc(spark)
     for src in sources:
         if src.get("csv"):
             if store.path_exists(spark, src["path"]):
@@ -205,9 +208,15 @@ def first_history(spark: SparkSession, sources: list[dict]) -> DataFrame:
     raise ValueError("no history source has rows: " + ", ".join(s["path"] for s in sources))
 
 
-def dashboard_history_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's history: stores 1-3, cut to 2017 when above 150,000 rows."""
-    return reporting_slice(dated_rows(read_table(spark, data_dir, "daily_sales")))
+def dashboard_history_view(spark: SparkSession, data_dir: str,
+                           sources: list[dict] | None = None) -> DataFrame:
+    """The dashboard's history: stores 1-3, cut to 2017 when above 150,000 rows.
+
+    The history comes from the first of ``sources`` that exists and has rows
+    (by default only the raw table of ``data_dir``); a ``ValueError`` names
+    every source tried when none has rows.
+    """
+    return reporting_slice(first_history(spark, sources or history_sources(data_dir)))
 
 
 def history_source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
