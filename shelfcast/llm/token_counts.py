@@ -3,8 +3,8 @@
 Byte-level BPE never merges across pre-tokens, and a run of white space always
 starts a new one.  So a text has as many tokens as its stretches of "white
 space, then other characters" have pieces.  Each distinct stretch of the corpus
-is encoded once; the piece counts are joined to the frequencies of the
-documents and summed.
+is encoded once, next to the frequencies with which documents hold it, and the
+piece counts are summed by document.
 """
 
 from __future__ import annotations
@@ -12,32 +12,36 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from pathlib import Path
+from struct import Struct
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.common import read_table, stored
 
-#: Documents whose frequencies share one block; a block's rows name its documents by position.
-BLOCK_DOCS = 2000
 TOKEN_LIMIT = 1024
+#: Most documents in a block, and most occurrences in one entry: both are stored in two bytes.
+BLOCK_DOCS = MOST_TIMES = (1 << 16) - 1
+#: A stretch that so many documents of a block hold is common; its blocks go to different tasks.
+COMMON_DOCS = 256
+#: Entries that are summed at a time.
+ENTRIES = 1 << 21
 
-FREQUENCIES = ("pretoken string, block long, docs array<int>, times array<int>, "
-               "doc_ids array<long>, sizes array<long>")
+FREQUENCIES = "stretch string, block long, entries binary, doc_ids array<long>, sizes array<long>"
 
 
 #: White space as Unicode defines it: Python's class without the four separator controls.
 _STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
-def _pretokens(text: str, special: re.Pattern | None) -> list[str]:
+def _stretches(text: str, special: re.Pattern | None) -> list[str]:
     """The stretches of a text; a special string stands alone, marked by a null character."""
     if not special or not special.search(text):
         return _STRETCH.findall(text)
@@ -54,26 +58,29 @@ def _special_strings(tokenizer) -> re.Pattern | None:
 
 def _frequencies(tokenizer_json: str):
     def block_rows(block: int, ids: list, texts: list, special) -> pa.RecordBatch:
-        names: dict[str, list[int]] = {}
+        entries: dict[str, bytearray] = defaultdict(bytearray)
+        pack = Struct("<HH").pack
         for i, text in enumerate(texts):
-            for piece, n in Counter(_pretokens(text or "", special)).items():
-                names.setdefault(piece, []).extend((i, n))
-        pairs = [np.array(v, np.int32).reshape(-1, 2) for v in names.values()]
-        ends = np.cumsum([0] + [len(p) for p in pairs] + [0]).astype(np.int32)
-        flat = np.concatenate(pairs) if pairs else np.empty((0, 2), np.int32)
-        lists = [pa.ListArray.from_arrays(ends, pa.array(np.ascontiguousarray(flat[:, k]))) for k in (0, 1)]
-        empty = [[]] * len(names)
+            for stretch, n in Counter(_stretches(text or "", special)).items():
+                while n > MOST_TIMES:
+                    entries[stretch] += pack(i, MOST_TIMES)
+                    n -= MOST_TIMES
+                entries[stretch] += pack(i, n)
+        n = len(entries)
         sizes = [len((t or "").encode()) for t in texts]
+        longs = pa.list_(pa.int64())
         return pa.RecordBatch.from_arrays(
-            [pa.array([*names, None], pa.string()), pa.array([block] * (len(names) + 1), pa.int64()), *lists,
-             pa.array([*empty, ids], pa.list_(pa.int64())), pa.array([*empty, sizes], pa.list_(pa.int64()))],
-            ["pretoken", "block", "docs", "times", "doc_ids", "sizes"])
+            [pa.array([*entries, None], pa.string()), pa.array(np.full(n + 1, block)),
+             pa.array([*map(bytes, entries.values()), None], pa.binary()),
+             pa.concat_arrays([pa.nulls(n, longs), pa.array([ids], longs)]),
+             pa.concat_arrays([pa.nulls(n, longs), pa.array([sizes], longs)])],
+            ["stretch", "block", "entries", "doc_ids", "sizes"])
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
         special = _special_strings(Tokenizer.from_str(tokenizer_json))
-        block = TaskContext.get().partitionId() << 32
+        block = TaskContext.get().partitionId() << 20
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK_DOCS):
                 part = batch.slice(start, BLOCK_DOCS)
@@ -82,18 +89,41 @@ def _frequencies(tokenizer_json: str):
     return rows
 
 
-def _piece_counts(tokenizer_json: str):
-    def count(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def _summed(docs: list[np.ndarray], tokens: list[np.ndarray]) -> pa.RecordBatch:
+    doc, at = np.unique(np.concatenate(docs), return_inverse=True)
+    total = np.zeros(len(doc), np.int64)
+    np.add.at(total, at, np.concatenate(tokens))
+    return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(total)], ["doc", "n"])
+
+
+def _tokens_by_document(tokenizer_json: str):
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         tokenizer = Tokenizer.from_str(tokenizer_json)
         special = _special_strings(tokenizer)
-        for part in parts:
-            known = [bool(special and p[:1] == "\0" and special.fullmatch(p[1:])) for p in part]
-            encoded = tokenizer.encode_batch_fast(["" if k else p for p, k in zip(part, known)], add_special_tokens=False)
-            yield pd.Series([1 if k else len(e) for e, k in zip(encoded, known)], dtype="int32")
-    return F.pandas_udf(count, "int")
+
+        def pieces(stretches: list[str]) -> np.ndarray:
+            known = [bool(special and s[:1] == "\0" and special.fullmatch(s[1:])) for s in stretches]
+            encoded = tokenizer.encode_batch_fast(["" if k else s for s, k in zip(stretches, known)], add_special_tokens=False)
+            return np.array([1 if k else len(e) for e, k in zip(encoded, known)], np.int64)
+
+        docs: list[np.ndarray] = []
+        tokens: list[np.ndarray] = []
+        for batch in batches:
+            coded = batch["stretch"].dictionary_encode()
+            each = pieces(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+            held = np.frombuffer(b"".join(batch["entries"].to_pylist()), "<u2").reshape(-1, 2)
+            lengths = pc.binary_length(batch["entries"]).to_numpy() // 4
+            docs.append((np.repeat(batch["block"].to_numpy(), lengths) << 16) + held[:, 0])
+            tokens.append(np.repeat(each, lengths) * held[:, 1])
+            if sum(map(len, docs)) > ENTRIES:
+                yield _summed(docs, tokens)
+                docs, tokens = [], []
+        if docs:
+            yield _summed(docs, tokens)
+    return rows
 
 
 def token_counts(docs: DataFrame, tokenizer_json: str, limit: int = TOKEN_LIMIT) -> DataFrame:
@@ -103,25 +133,27 @@ def token_counts(docs: DataFrame, tokenizer_json: str, limit: int = TOKEN_LIMIT)
     one row per input row, repeated rows included: doc_id, n_bytes (UTF-8),
     n_tokens and over_limit.  Null and empty texts have no bytes and no tokens.
     The tokenizer must be a byte-level one that adds no space before a text.
-    The frequencies are stored first, packed per block of documents, so a
-    pre-token that every document holds is one row per block.
+
+    The frequencies are stored first, packed per block of documents.  Rows of a
+    stretch meet in one task, which encodes it once and hands its count to every
+    document that holds it.  Only common stretches are spread over tasks, by
+    block, and encoded in each.
     """
     split = json.loads(tokenizer_json)["pre_tokenizer"] or {}
     if split.get("type") != "ByteLevel" or split.get("add_prefix_space"):
         raise ValueError("token_counts needs a byte-level tokenizer that adds no prefix space")
     packed = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
                     .mapInArrow(_frequencies(tokenizer_json), FREQUENCIES), "pretokens")
-    pieces = (packed.select("pretoken").where(F.col("pretoken").isNotNull()).distinct()
-              .withColumn("pieces", _piece_counts(tokenizer_json)("pretoken")))
-    counted = (packed.where(F.col("pretoken").isNotNull()).join(pieces, "pretoken")
-               .select("block", "pieces", F.explode(F.arrays_zip("docs", "times")).alias("in"))
-               .select("block", F.col("in.docs").alias("doc"), (F.col("pieces") * F.col("in.times").cast("long")).alias("n"),
-                       F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("size")))
-    listed = (packed.where(F.col("pretoken").isNull())
-              .select("block", F.posexplode(F.arrays_zip("doc_ids", "sizes")).alias("doc", "of"))
-              .select("block", "doc", F.lit(0).cast("long").alias("n"), F.col("of.doc_ids").alias("doc_id"),
-                      F.col("of.sizes").alias("size")))
-    return (counted.unionByName(listed).groupBy("block", "doc")
+    spread = F.when(F.length("entries") >= 4 * COMMON_DOCS, F.col("block")).otherwise(0)
+    counted = (packed.where(F.col("stretch").isNotNull()).select("stretch", "block", "entries")
+               .repartition("stretch", spread).sortWithinPartitions("stretch")
+               .mapInArrow(_tokens_by_document(tokenizer_json), "doc long, n long")
+               .select("doc", "n", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("size")))
+    listed = (packed.where(F.col("stretch").isNull())
+              .select("block", F.posexplode(F.arrays_zip("doc_ids", "sizes")).alias("at", "of"))
+              .select((F.shiftleft("block", 16) + F.col("at")).alias("doc"), F.lit(0).cast("long").alias("n"),
+                      F.col("of.doc_ids").alias("doc_id"), F.col("of.sizes").alias("size")))
+    return (counted.unionByName(listed).groupBy("doc")
             .agg(F.sum("n").alias("n_tokens"), F.max("doc_id").alias("doc_id"), F.max("size").alias("n_bytes"))
             .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
 
