@@ -166,10 +166,10 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     found = near_duplicates(docs, shingle_words, radius)
     first = F.struct(F.col("doc_id").isNull().alias("n"), F.col("doc_id").alias("d"), F.col("text_key").alias("t"))
-    chosen = found.groupBy("component_id").agg(F.min(first).alias("of")).select("of.d", "of.t")
+    chosen = found.groupBy("component_id").agg(F.min(first).alias("of")).select(F.col("of.d").alias("_id"), F.col("of.t").alias("_key"))
     order = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
     number = "_row_of_equal_ones"
-    return (docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("d")) & (F.xxhash64("text") == F.col("t")), "left_semi")
+    return (docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left_semi")
             .withColumn(number, F.row_number().over(order)).where(F.col(number) == 1).drop(number))
 
 

@@ -95,6 +95,14 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequenc
                          (passes * F.col("size") + part).cast("long").alias("taken"))
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents of which the mix takes words, all columns, with ``taken``: the words, repeats counted."""
+    mix = mix_sources(docs, F.size(words(F.col("text"))), quality_weight(F.col("text"))).where("taken > 0")
+    taken = mix.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.max("taken").alias("_taken"))
+    joined = docs.join(taken, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")))
+    return joined.select(*(docs[c] for c in docs.columns if c != "taken"), F.col("_taken").alias("taken"))
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the training mix takes of every document."""
     docs = read_table(spark, data_dir, "documents")
