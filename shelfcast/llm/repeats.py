@@ -116,11 +116,34 @@ def _stretches(method: Method):
     return rows
 
 
+def _repeated(method: Method, anchors: np.ndarray, contents: list[bytes], counts: np.ndarray, ids: np.ndarray,
+              keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which windows occur earlier.
+
+    If a whole stretch occurs with a smaller id, so do all its windows.  Of the
+    others only those are compared that still share their anchor.
+    """
+    number: dict[bytes, int] = {}
+    same = np.fromiter((number.setdefault(c, len(number)) for c in contents), np.int64, len(contents))
+    least = np.full(len(number), LAST_ID)
+    np.minimum.at(least, same, ids)
+    later = ids > least[same]
+    _, group = np.unique(anchors, return_inverse=True)
+    rest = np.flatnonzero(~later & (np.bincount(group, ~later)[group] > 1))
+    result = np.repeat(later, counts)
+    if len(rest):
+        chosen = np.zeros(len(contents), bool)
+        chosen[rest] = True
+        result[np.repeat(chosen, counts)] = method.repeated(
+            [contents[i] for i in rest], counts[rest], ids[rest], keys[rest], starts[rest])
+    return result
+
+
 def _spans(method: Method):
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["anchor"]):
             ids, keys, starts, counts = (table[c].to_numpy() for c in ("id", "text_key", "start", "count"))
-            repeated = method.repeated(table["content"].to_pylist(), counts, ids, keys, starts)
+            repeated = _repeated(method, table["anchor"].to_numpy(), table["content"].to_pylist(), counts, ids, keys, starts)
             row = np.repeat(np.arange(len(counts)), counts)
             at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
             ends = np.r_[row[1:] != row[:-1], True]
