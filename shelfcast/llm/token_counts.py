@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import read_table, stored
+from shelfcast.llm.common import read_table
 
 TOKEN_LIMIT = 1024
 #: Most documents in a block, and most occurrences in one entry: both are stored in two bytes.
@@ -93,7 +93,14 @@ def _summed(docs: list[np.ndarray], tokens: list[np.ndarray]) -> pa.RecordBatch:
     doc, at = np.unique(np.concatenate(docs), return_inverse=True)
     total = np.zeros(len(doc), np.int64)
     np.add.at(total, at, np.concatenate(tokens))
-    return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(total)], ["doc", "n"])
+    unknown = pa.nulls(len(doc), pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(total), unknown, unknown], ["doc", "n", "doc_id", "size"])
+
+
+def _listed(block: int, doc_ids: pa.Array, sizes: pa.Array) -> pa.RecordBatch:
+    """The documents of a block, so that those without tokens are counted too."""
+    at = np.arange(len(doc_ids)) + (block << 16)
+    return pa.RecordBatch.from_arrays([pa.array(at), pa.array(np.zeros(len(at), np.int64)), doc_ids, sizes], ["doc", "n", "doc_id", "size"])
 
 
 def _tokens_by_document(tokenizer_json: str):
@@ -112,6 +119,12 @@ def _tokens_by_document(tokenizer_json: str):
         docs: list[np.ndarray] = []
         tokens: list[np.ndarray] = []
         for batch in batches:
+            lists = batch.filter(pc.is_null(batch["stretch"]))
+            for block, ids, sizes in zip(lists["block"].to_pylist(), lists["doc_ids"], lists["sizes"]):
+                yield _listed(block, ids.values, sizes.values)
+            batch = batch.filter(pc.is_valid(batch["stretch"]))
+            if not batch.num_rows:
+                continue
             coded = batch["stretch"].dictionary_encode()
             each = pieces(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
             held = np.frombuffer(b"".join(batch["entries"].to_pylist()), "<u2").reshape(-1, 2)
@@ -134,26 +147,21 @@ def token_counts(docs: DataFrame, tokenizer_json: str, limit: int = TOKEN_LIMIT)
     n_tokens and over_limit.  Null and empty texts have no bytes and no tokens.
     The tokenizer must be a byte-level one that adds no space before a text.
 
-    The frequencies are stored first, packed per block of documents.  Rows of a
-    stretch meet in one task, which encodes it once and hands its count to every
-    document that holds it.  Only common stretches are spread over tasks, by
-    block, and encoded in each.
+    The frequencies are packed per block of documents, numbered by partition and
+    place.  So ``docs`` must come in the same order when a lost task is run
+    again, as files do; store anything else first.  Rows of a stretch meet in one
+    task, which encodes it once and hands its count to every document that holds
+    it.  Only common stretches are spread over tasks, by block, and encoded in
+    each.
     """
     split = json.loads(tokenizer_json)["pre_tokenizer"] or {}
     if split.get("type") != "ByteLevel" or split.get("add_prefix_space"):
         raise ValueError("token_counts needs a byte-level tokenizer that adds no prefix space")
-    packed = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                    .mapInArrow(_frequencies(tokenizer_json), FREQUENCIES), "pretokens")
-    spread = F.when(F.length("entries") >= 4 * COMMON_DOCS, F.col("block")).otherwise(0)
-    counted = (packed.where(F.col("stretch").isNotNull()).select("stretch", "block", "entries")
-               .repartition("stretch", spread).sortWithinPartitions("stretch")
-               .mapInArrow(_tokens_by_document(tokenizer_json), "doc long, n long")
-               .select("doc", "n", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("size")))
-    listed = (packed.where(F.col("stretch").isNull())
-              .select("block", F.posexplode(F.arrays_zip("doc_ids", "sizes")).alias("at", "of"))
-              .select((F.shiftleft("block", 16) + F.col("at")).alias("doc"), F.lit(0).cast("long").alias("n"),
-                      F.col("of.doc_ids").alias("doc_id"), F.col("of.sizes").alias("size")))
-    return (counted.unionByName(listed).groupBy("doc")
+    packed = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+              .mapInArrow(_frequencies(tokenizer_json), FREQUENCIES))
+    spread = F.when(F.length("entries") < 4 * COMMON_DOCS, F.lit(0)).otherwise(F.col("block"))
+    return (packed.repartition("stretch", spread).sortWithinPartitions("stretch")
+            .mapInArrow(_tokens_by_document(tokenizer_json), "doc long, n long, doc_id long, size long").groupBy("doc")
             .agg(F.sum("n").alias("n_tokens"), F.max("doc_id").alias("doc_id"), F.max("size").alias("n_bytes"))
             .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
 
