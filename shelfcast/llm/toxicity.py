@@ -22,8 +22,8 @@ from shelfcast.llm.common import read_table
 from shelfcast.llm.labelled import fold, labelled_sample, scored
 
 #: Labelled documents whose sentences the model is trained on at most.
-SAMPLE = 4000
-TRIPLES = 1 << 14
+SAMPLE = 2000
+TRIPLES = 1 << 13
 #: Distances between the characters of a triple; each left-out character multiplies its weight by ``DECAY``.
 GAPS = ((1, 1), (1, 2), (2, 1), (2, 2))
 DECAY = 0.6
@@ -62,7 +62,7 @@ def _triples(buffer: np.ndarray):
         if n > 0:
             mixed = code[:n] * np.uint32(0x9E3779B1) ^ code[a:a + n] * np.uint32(0x85EBCA77) ^ code[a + b:] * np.uint32(0xC2B2AE3D)
             within = before[a + b:a + b + n] == before[1:n + 1]
-            yield (mixed >> np.uint32(18)) & np.uint32(TRIPLES - 1), DECAY ** (a + b - 2), within
+            yield (mixed >> np.uint32(19)) & np.uint32(TRIPLES - 1), DECAY ** (a + b - 2), within
 
 
 def word_margins(buffer: bytes, weights: np.ndarray) -> np.ndarray:
