@@ -35,6 +35,9 @@ def test_finished_days_are_appended_by_date(spark, tmp_path):
     feed.append_finished_days(rollup, str(tmp_path / "daily"), "2024-01-03")
     stored_days = spark.read.parquet(str(tmp_path / "daily"))
     assert sorted(str(r["sale_date"]) for r in stored_days.collect()) == ["2024-01-01", "2024-01-02"]
+    feed.append_finished_days(rollup, str(tmp_path / "daily"), "2024-01-04")
+    again = spark.read.parquet(str(tmp_path / "daily")).select("sale_date", "units").collect()
+    assert sorted((str(r[0]), r[1]) for r in again) == [("2024-01-01", 2), ("2024-01-02", 3), ("2024-01-03", -1)]
 
 
 def test_dedupe_rewrite_keeps_one_document_per_alert(spark, tmp_path):
@@ -49,11 +52,10 @@ def test_dedupe_rewrite_keeps_one_document_per_alert(spark, tmp_path):
     assert rewritten.agg(F.sum("copies")).first()[0] == 4
 
 
-def test_reporting_slice_cuts_to_one_year_when_large(spark):
+def test_reporting_slice_keeps_every_row_of_the_chosen_years(spark):
     t0 = dt.datetime(2017, 9, 1, tzinfo=UTC)
     rows = [(i, f"{2016 + i % 2}-03-0{1 + i % 5}", 1 + i % 4, "DAIRY", 1.0, 0, t0) for i in range(40)]
     dated = history.dated_rows(spark.createDataFrame(rows, RAW_DAILY_SALES))
-    small = history.reporting_slice(dated, max_rows=1000)
-    large = history.reporting_slice(dated, max_rows=10)
-    assert small.count() == 30
-    assert large.count() == 10 and large.where(F.year("date") != 2017).count() == 0
+    assert history.reporting_slice(dated).count() == 30
+    one_year = history.reporting_slice(dated, year=2017)
+    assert one_year.count() == 10 and one_year.where(F.year("date") != 2017).count() == 0

@@ -104,6 +104,27 @@ def test_csv_extract_round_trip_keeps_spaces_and_commas(spark):
     assert back[1][4] != back[1][4] and back[1][5] is None
 
 
+def test_csv_extract_keeps_every_character_and_replaces_the_one_before(spark):
+    texts = ["two\nlines", 'a "quoted" word', "back\\slash", "", " spaces ", "comma, comma", "\r\n", "CAFÉ"]
+    rows = [(i, "2017-03-01", 1, t, None, None, T0) for i, t in enumerate(texts)]
+    path = _scratch() + "/extract"
+    for part in (rows[:3], rows):
+        history.write_store_year_extract(spark, _raw(spark, part), path)
+        back = store.read_csv(spark, path, HISTORY).orderBy("id").collect()
+        assert [r["family"] for r in back] == texts[:len(part)]
+        assert all(r["sales"] is None and r["ingested_at"] is not None for r in back)
+    assert history.write_store_year_extract(spark, _raw(spark, []), path) == {"stores": [], "rows": 0}
+
+
+def test_ordinary_csv_with_a_header_is_a_history_source(spark, tmp_path):
+    path = tmp_path / "sales.csv"
+    path.write_text('date,id,family,store_nbr,sales,extra\n2017-01-02,7,"BREAD, ""WHITE""",2,NaN,x\n2017-01-03,8,,2,1.5,\n')
+    got = history.first_history(spark, [{"path": str(path), "csv": True}]).orderBy("id").collect()
+    assert [(r["id"], str(r["date"]), r["store_nbr"], r["family"]) for r in got] == [
+        (7, "2017-01-02", 2, 'BREAD, "WHITE"'), (8, "2017-01-03", 2, None)]
+    assert got[0]["sales"] != got[0]["sales"] and got[0]["onpromotion"] is None
+
+
 def test_fallback_order_and_empty_sources(spark, sf_small):
     root = _scratch()
     empty = f"{root}/empty_history"
@@ -129,3 +150,11 @@ def test_publish_keeps_old_alerts_when_run_is_empty(spark):
     assert stored.publish_alerts(spark, first.limit(0), target) is None
     latest = store.read_latest_run(spark, target).collect()
     assert len(latest) == 1 and latest[0]["alert_date"] == "2017-09-01"
+
+
+def test_published_result_of_an_empty_first_run_is_empty(spark):
+    path = _scratch() + "/results"
+    rows = spark.range(3)
+    assert store.published(rows.limit(0), path).count() == 0
+    assert store.published(rows, path).count() == 3
+    assert store.published(rows.limit(0), path).count() == 3

@@ -106,6 +106,29 @@ def test_restart_neither_loses_nor_repeats(spark, tmp_path):
                   for a in alerts) == [("08:00:30", 165), ("08:01:00", 165)]
 
 
+def test_trigger_without_its_commit_is_run_again(spark, tmp_path):
+    """The sink was written, but the stream stopped before it noted that."""
+    config = _run(spark, tmp_path, "update", batches=BATCHES[:2])
+    commits = tmp_path / "checkpoint" / "commits"
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+    _write_batches(spark, config.source, BATCHES[2:], first_id=2)
+    surge.run_until_idle(spark, config)
+    assert _totals_by_end(surge.latest_totals(spark, config.sink)) == {"08:00:30": 165, "08:01:00": 165}
+
+
+def test_alert_table_follows_a_return(spark, tmp_path):
+    source = str(tmp_path / "source")
+    _write_batches(spark, source, [[_line("2024-01-15T08:00:10", 60), _line("2024-01-15T08:00:10", 3, "P2")],
+                                   [_line("2024-01-15T08:00:20", -20)]])
+    config = surge.StreamConfig(source=source, sink=str(tmp_path / "sink"), alerts_only=True,
+                                checkpoint=str(tmp_path / "checkpoint"), files_per_trigger=1, state_partitions=2)
+    surge.run_until_idle(spark, config)
+    assert surge.alerts_for(spark, config).count() == 0
+    assert {r["product_id"] for r in surge.latest_totals(spark, config.sink).collect()} == {"P1"}
+
+
 def test_snapshot_query_shows_whole_table(spark, tmp_path):
     source = str(tmp_path / "source")
     _write_batches(spark, source, BATCHES)
