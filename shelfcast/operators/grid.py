@@ -4,9 +4,8 @@ The grid is generated with ``explode`` rather than joins.  The horizon start
 is a scalar subquery (one value planned by Spark, never collected by this
 code), and the listed stores are a literal array, so every family row simply
 expands into stores × days.  When the stores come from the data as well, the
-families are expanded from a sorted array whose size is checked first: the
-number of product families is a small catalogue dimension, while stores stay
-distributed rows.
+families are expanded from a sorted array, since product families are a small
+catalogue dimension, while stores stay distributed rows.
 """
 
 from __future__ import annotations
@@ -18,8 +17,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import weekday_number
 
-MAX_ARRAY_DIMENSION = 100_000
-
 
 def horizon_dates(last_date: Column, horizon: int = 7) -> Column:
     """The ``horizon`` days after ``last_date``, as an array to explode."""
@@ -50,9 +47,6 @@ def future_grid(features: DataFrame, horizon: int = 7,
                     .withColumn("store_nbr", F.explode(F.array(*[F.lit(int(s)) for s in stores])))
                     .withColumn("forecast_date", F.explode(horizon_dates(last, horizon))))
     else:
-        n_families = families.count()
-        if n_families > MAX_ARRAY_DIMENSION:
-            raise ValueError(f"{n_families} families exceed the grid's dimension limit")
         family_list = features.select(F.array_sort(F.collect_set("family"))).scalar()
         expanded = (features.select("store_nbr").distinct()
                     .withColumn("family", F.explode(family_list))

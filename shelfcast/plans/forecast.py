@@ -26,8 +26,10 @@ from shelfcast.operators.grid import future_grid
 from shelfcast.operators.series import (DEFAULT_SINCE, DEFAULT_STORES, forecast_features,
                                         last_observed_date, series_baseline, weekday_profile)
 from shelfcast.schemas import SERIES_KEYS
-from shelfcast.session import checkpoint_root
+from shelfcast.session import checkpoint_root, scratch_path
 from shelfcast.sources.history import load_current_history
+from shelfcast.sources.store import append_run, published
+
 
 @dataclass(frozen=True)
 class ForecastConfig:
@@ -89,7 +91,6 @@ def forecast_job(spark: SparkSession, data_dir: str, forecasts_target: str, aler
     a table of their own and are never touched here.
     """
     from shelfcast.plans.stored import publish_alerts
-    from shelfcast.sources.store import append_run
     _, forecasts, alerts = run_forecast(spark, data_dir, config)
     parts = ("forecast_date",) if partition_by_date else ()
     return {"forecasts": append_run(forecasts, forecasts_target, partition_by=parts),
@@ -142,13 +143,13 @@ def weekday_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest forecast of every store 1-3 and family for the next seven days."""
     _, forecasts, _ = run_forecast(spark, data_dir)
-    return forecasts
+    return published(forecasts, scratch_path(spark, "forecasts") + "/forecasts")
 
 
 def forecast_demand_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """RESTOCK / SPIKE / DROP alerts from the week-ahead forecast."""
     _, _, alerts = run_forecast(spark, data_dir)
-    return alerts
+    return published(alerts, scratch_path(spark, "alerts") + "/batch_alerts")
 
 
 ALL_STORES = ForecastConfig(stores=None)
@@ -157,13 +158,13 @@ ALL_STORES = ForecastConfig(stores=None)
 def forecast_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week-ahead forecast for every store and family of the training rows."""
     _, forecasts, _ = run_forecast(spark, data_dir, ALL_STORES)
-    return forecasts
+    return published(forecasts, scratch_path(spark, "forecasts") + "/forecasts")
 
 
 def demand_alerts_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts from the all-store forecast against each series' peak moving average."""
     _, _, alerts = run_forecast(spark, data_dir, ALL_STORES)
-    return alerts
+    return published(alerts, scratch_path(spark, "alerts") + "/batch_alerts")
 
 
 def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

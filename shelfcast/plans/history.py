@@ -7,6 +7,7 @@ write them under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from shelfcast.sources.history import (HISTORY_COLUMNS, load_current_history, re
                                        valid_history)
 from shelfcast.sources.tables import read_table, table_path
 
+LOG = logging.getLogger(__name__)
+
 QUALITY_CHECKS = ("bad_date", "null_store", "null_family", "null_sales", "nan_sales",
                   "negative_sales", "null_onpromotion", "repeated_row", "superseded")
 
@@ -112,8 +115,9 @@ def upsert_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Defect counts of the raw history, one row per check."""
-    return quality_counts(read_table(spark, data_dir, "daily_sales"))
+    """Defect counts of the raw history, one row per check, as stored for the load."""
+    return store.published(quality_counts(read_table(spark, data_dir, "daily_sales")),
+                           scratch_path(spark, "quality-report") + "/report")
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +155,9 @@ def write_store_year_extract(spark: SparkSession, raw: DataFrame, path: str, yea
     written = store.read_csv(spark, path, HISTORY)
     summary = written.agg(F.array_sort(F.collect_set("store_nbr")).alias("stores"),
                           F.count(F.lit(1)).alias("rows")).first()
-    return {"stores": list(summary["stores"]), "rows": summary["rows"]}
+    report = {"stores": list(summary["stores"]), "rows": summary["rows"]}
+    LOG.info("extract at %s: %s", path, report)
+    return report
 
 
 def extract_store_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,15 +168,10 @@ def extract_store_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_slice(history: DataFrame, stores: Sequence[int] = (1, 2, 3),
-                    max_rows: int = 150_000, year: int = 2017) -> DataFrame:
-    """The listed stores; only ``year`` when more than ``max_rows`` rows remain.
-
-    The size test reads at most ``max_rows + 1`` rows.
-    """
+                    year: int | None = None) -> DataFrame:
+    """Every row of the listed stores, of one ``year`` if given."""
     kept = history.where(F.col("store_nbr").isin(list(stores)))
-    if kept.limit(max_rows + 1).count() > max_rows:
-        kept = kept.where(year_range("date", year))
-    return kept
+    return kept if year is None else kept.where(year_range("date", year))
 
 
 def history_sources(data_dir: str, stored_history: str | None = None,
@@ -183,7 +184,7 @@ def history_sources(data_dir: str, stored_history: str | None = None,
         sources.append({"path": stored_history, "format": "parquet", "schema": HISTORY})
     for extract in (three_store_extract, one_store_extract):
         if extract:
-            sources.append({"path": extract, "format": "csv", "csv": True})
+            sources.append({"path": extract, "csv": True})
     sources.append({"path": table_path(data_dir, "daily_sales"), "format": "parquet",
                     "schema": RAW_DAILY_SALES, "raw": True})
     return sources
@@ -196,7 +197,7 @@ def first_history(spark: SparkSession, sources: list[dict]) -> DataFrame:
     for src in sources:
         if src.get("csv"):
             if store.path_exists(spark, src["path"]):
-                df = store.read_csv(spark, src["path"], HISTORY)
+                df = dated_rows(store.read_csv(spark, src["path"], RAW_DAILY_SALES))
                 if not df.isEmpty():
                     return df
             continue
@@ -208,15 +209,16 @@ def first_history(spark: SparkSession, sources: list[dict]) -> DataFrame:
     raise ValueError("no history source has rows: " + ", ".join(s["path"] for s in sources))
 
 
-def dashboard_history_view(spark: SparkSession, data_dir: str,
-                           sources: list[dict] | None = None) -> DataFrame:
-    """The dashboard's history: stores 1-3, cut to 2017 when above 150,000 rows.
+def reporting_history(spark: SparkSession, data_dir: str, year: int | None = None,
+                      sources: list[dict] | None = None) -> DataFrame:
+    """The history that reports show: stores 1-3, all years or the one given.
 
     The history comes from the first of ``sources`` that exists and has rows
     (by default only the raw table of ``data_dir``); a ``ValueError`` names
     every source tried when none has rows.
     """
-    return reporting_slice(first_history(spark, sources or history_sources(data_dir)))
+    sources = sources or history_sources(data_dir)
+    return reporting_slice(first_history(spark, sources), year=year)
 
 
 def history_source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,9 +251,10 @@ def sales_kpis(history: DataFrame, approximate: bool = False, rsd: float = 0.02)
         distinct(F.col("store_nbr")).cast("long").alias("stores"))
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures over the dashboard's history view."""
-    return sales_kpis(dashboard_history_view(spark, data_dir))
+def reporting_kpis(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Total sales, families and stores of the reporting history, for all years or one."""
+    raw = read_table(spark, data_dir, "daily_sales")
+    return sales_kpis(reporting_slice(dated_rows(raw), year=year))
 
 
 def approx_dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,20 +35,13 @@ STORE_YEAR_EXTRACT_SQL = f"""WITH {DATED_ROWS_CTE}
 SELECT {HISTORY_COLS} FROM dated_rows
 WHERE store_nbr IN (1, 2, 3) AND date >= DATE '2017-01-01' AND date < DATE '2018-01-01'"""
 
-DASHBOARD_HISTORY_SQL = f"""WITH {DATED_ROWS_CTE},
-kept AS (SELECT * FROM dated_rows WHERE store_nbr IN (1, 2, 3)),
-size AS (SELECT count(*) AS n FROM kept)
-SELECT {HISTORY_COLS} FROM kept, size
-WHERE size.n <= 150000 OR (date >= DATE '2017-01-01' AND date < DATE '2018-01-01')"""
-
-DASHBOARD_KPIS_SQL = f"""WITH {DATED_ROWS_CTE},
-kept AS (SELECT * FROM dated_rows WHERE store_nbr IN (1, 2, 3)),
-size AS (SELECT count(*) AS n FROM kept),
-view AS (SELECT kept.* FROM kept, size
-         WHERE size.n <= 150000 OR (date >= DATE '2017-01-01' AND date < DATE '2018-01-01'))
+REPORTING_HISTORY_SQL = f"""WITH {DATED_ROWS_CTE}
+SELECT {HISTORY_COLS} FROM dated_rows WHERE store_nbr IN (1, 2, 3)"""
+
+REPORTING_KPIS_SQL = f"""WITH {DATED_ROWS_CTE}
 SELECT coalesce(sum(sales) FILTER (WHERE NOT isnan(sales)), 0.0) AS total_sales,
        count(DISTINCT family) AS families, count(DISTINCT store_nbr) AS stores
-FROM view"""
+FROM dated_rows WHERE store_nbr IN (1, 2, 3)"""
 
 ALL_HISTORY_KPIS_SQL = f"""WITH {DATED_ROWS_CTE}
 SELECT coalesce(sum(sales) FILTER (WHERE NOT isnan(sales)), 0.0) AS total_sales,

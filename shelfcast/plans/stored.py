@@ -89,7 +89,8 @@ def distinct_alerts(docs: DataFrame) -> DataFrame:
 
 def dedupe_stored_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct stored alert once, with its number of stored copies."""
-    return distinct_alerts(read_table(spark, data_dir, "alert_docs"))
+    return store.published(distinct_alerts(read_table(spark, data_dir, "alert_docs")),
+                           scratch_path(spark, "distinct-alerts") + "/alerts")
 
 
 def rewrite_deduplicated(spark: SparkSession, docs: DataFrame, target: str) -> str | None:
@@ -211,4 +212,4 @@ def publish_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
            .where(F.col("alert_type").isin(*BATCH_TYPES)).select(*PUBLISHED_COLUMNS))
     store.append_run(old, target, run_id="00000000T000000000000-stored")
     publish_alerts(spark, classify_stored_forecasts(spark, data_dir), target)
-    return store.read_latest_run(spark, target).select(*PUBLISHED_COLUMNS)
+    return store.read_latest_run(spark, target, schema=old.schema).select(*PUBLISHED_COLUMNS)

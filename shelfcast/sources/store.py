@@ -21,6 +21,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from shelfcast.schemas import HISTORY, HISTORY_KEYS
@@ -48,24 +49,36 @@ def append_run(df: DataFrame, path: str, fmt: str = "parquet", run_id: str | Non
     Returns the run id written, or None when the result was empty and the
     stored rows were left as they are.
     """
-    if df.isEmpty():
-        return None
     run_id = run_id or new_run_id()
-    writer = (df.withColumn("run_id", F.lit(run_id))
-              .write.format(fmt).mode("append").partitionBy("run_id", *partition_by))
-    if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
-    writer.save(path)
-    return run_id
+    (df.withColumn("run_id", F.lit(run_id))
+       .write.format(fmt).mode("append").partitionBy("run_id", *partition_by).save(path))
+    return run_id if path_exists(df.sparkSession, f"{path}/run_id={run_id}") else None
+
 
+def read_latest_run(spark: SparkSession, path: str, fmt: str = "parquet",
+                    schema: T.StructType | None = None) -> DataFrame:
+    """The rows of the latest run of a result table (without the run column).
 
-def read_latest_run(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The rows of the latest run of a result table (without the run column)."""
-    df = spark.read.format(fmt).load(path)
+    With a ``schema``, a table that no run has written yet is empty; without
+    one it is an error.
+    """
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField("run_id", T.StringType())]))
+    df = reader.load(path)
     latest = df.select(F.max("run_id")).scalar()
     return df.where(F.col("run_id") == latest).drop("run_id")
 
 
+def published(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the current run of ``path`` and return what is stored now:
+    these rows, or those of the run before when there are none."""
+    append_run(df, path)
+    return read_latest_run(df.sparkSession, path, schema=df.schema)
+
+
 def read_history_store(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored version log, or None when it does not exist yet."""
     if not path_exists(spark, path):
@@ -135,28 +148,52 @@ def read_first_available(spark: SparkSession, sources: list[dict]) -> DataFrame:
     raise ValueError("no history source has rows: " + ", ".join(tried))
 
 
+#: Quotes inside text are doubled, a backslash is a plain character and spaces stay.
 CSV_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "dateFormat": "yyyy-MM-dd",
 }
+#: An unquoted empty field is null and a quoted one is empty text; no text equals the mark for null.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000null", "emptyValue": ""}
 
 
-def write_csv(df: DataFrame, path: str, run_id: str | None = None) -> str | None:
-    """Write a CSV extract with a header (and no index column) as a new run.
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a CSV extract with a header (and no index column) that replaces the one at ``path``.
 
-    The new run supersedes earlier extracts for readers of the latest run;
-    spaces around values are kept, since family names are compared exactly.
+    The files of an earlier extract are moved into a folder ``_replaced-...``
+    beside the new ones, which readers of the folder pass over.
     """
-    return append_run(df, path, fmt="csv", run_id=run_id)
-
-
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read the latest run of a CSV extract written by ``write_csv``."""
-    from pyspark.sql import types as T
-    with_run = T.StructType(list(schema.fields) + [T.StructField("run_id", T.StringType())])
-    df = spark.read.schema(with_run).options(**CSV_OPTIONS).csv(path)
-    latest = df.select(F.max("run_id")).scalar()
-    return df.where(F.col("run_id") == latest).drop("run_id")
+    spark = df.sparkSession
+    run_id = new_run_id()
+    staged = f"{path}/_written-{run_id}"
+    (df.write.options(**CSV_OPTIONS)
+       .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(staged))
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def move(source: str, target: str) -> None:
+        fs.mkdirs(to_path(target))
+        for status in fs.listStatus(to_path(source)):
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")) and not fs.rename(status.getPath(), to_path(f"{target}/{name}")):
+                raise OSError(f"cannot move {name} from {source} to {target}")
+
+    move(path, f"{path}/_replaced-{run_id}")
+    move(staged, path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files with a header, whoever wrote them, as the columns of ``schema``.
+
+    Columns are matched by name, so their order is free; one that the files
+    lack is null, others are left out.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    declared = {f.name: f.dataType for f in schema.fields}
+    names = reader.csv(path).columns
+    df = reader.schema(T.StructType(
+        [T.StructField(n, declared.get(n, T.StringType())) for n in names])).csv(path)
+    return df.select(*[F.col(n) if n in names else F.lit(None).cast(t).alias(n)
+                       for n, t in declared.items()])

@@ -36,18 +36,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         df = df.select(*[f.name for f in schema.fields])
     return df
-
-
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it has fewer splits than cores.
-
-    A large feed arrives as many files and already splits into plenty of
-    tasks, so it is returned unchanged.  A small input stored as a single
-    unsplittable file would otherwise be parsed by one task while the other
-    cores idle; it is redistributed round-robin first, a cheap shuffle at
-    that size.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
