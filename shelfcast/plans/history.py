@@ -10,11 +10,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import (iso_weekday, promo_flag, strict_date, weekday_monday0,
                                        year_range)
+from shelfcast.functions.rules import CHANGE_THRESHOLD, MIN_BASELINE, relative_change
 from shelfcast.operators.series import (date_gaps, moving_average, recent_rows,
                                         series_row_counts as _series_row_counts, training_slice)
 from shelfcast.schemas import HISTORY, HISTORY_KEYS, RAW_DAILY_SALES, SERIES_KEYS
@@ -325,7 +326,6 @@ def top_series_by_sales(spark: SparkSession, data_dir: str, n: int = 10,
                     .where(F.col("total_sales").isNotNull()))
     top = totals.orderBy(F.col("total_sales").desc(), F.col("store_nbr").asc(),
                          F.col("family").asc()).limit(n)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("total_sales").desc(), F.col("store_nbr").asc(), F.col("family").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "store_nbr", "family",
                       "total_sales")
@@ -380,3 +380,18 @@ def weekly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
                    .alias("total_sales"),
                   F.count(F.lit(1)).alias("family_days"),
                   F.count(F.when(_usable_sales(), F.lit(1))).alias("sales_rows")))
+
+
+def daily_demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a series sold over 30% more or less than in its seven rows before.
+
+    Only baselines above 10 units count, as for the forecast's alerts.
+    """
+    h = load_current_history(spark, data_dir).where(_usable_sales())
+    before = Window.partitionBy(*SERIES_KEYS).orderBy("date").rowsBetween(-7, -1)
+    change = relative_change("sales", "baseline")
+    anomaly = F.when(change > CHANGE_THRESHOLD, "SPIKE").when(change < -CHANGE_THRESHOLD, "DROP")
+    return (h.select(*HISTORY_KEYS, "sales", F.avg("sales").over(before).alias("baseline"))
+             .where(F.col("baseline") > MIN_BASELINE)
+             .withColumn("change", change).withColumn("anomaly", anomaly)
+             .where(F.col("anomaly").isNotNull()))

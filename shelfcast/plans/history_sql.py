@@ -161,3 +161,13 @@ SELECT store_nbr, CAST(date - CAST(isodow(date) - 1 AS INTEGER) AS DATE) AS week
        count(*) AS family_days,
        count(*) FILTER (WHERE sales IS NOT NULL AND NOT isnan(sales)) AS sales_rows
 FROM current_history GROUP BY ALL"""
+
+DAILY_DEMAND_ANOMALIES_SQL = f"""WITH {CURRENT_HISTORY_CTE},
+based AS (
+    SELECT store_nbr, family, date, sales,
+           avg(sales) OVER (PARTITION BY store_nbr, family ORDER BY date
+                            ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS baseline
+    FROM current_history WHERE sales IS NOT NULL AND NOT isnan(sales))
+SELECT *, (sales - baseline) / baseline AS change,
+       CASE WHEN sales > baseline THEN 'SPIKE' ELSE 'DROP' END AS anomaly
+FROM based WHERE baseline > 10 AND abs((sales - baseline) / baseline) > 0.30"""

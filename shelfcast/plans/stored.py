@@ -213,3 +213,34 @@ def publish_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     store.append_run(old, target, run_id="00000000T000000000000-stored")
     publish_alerts(spark, classify_stored_forecasts(spark, data_dir), target)
     return store.read_latest_run(spark, target, schema=old.schema).select(*PUBLISHED_COLUMNS)
+
+
+def latest_stock(counts: DataFrame) -> DataFrame:
+    """The last usable count of each store and family."""
+    usable = counts.where(F.col("family").isNotNull() & F.col("on_hand").isNotNull() & ~F.isnan("on_hand"))
+    last = F.max_by(F.struct("on_hand", "capacity", "counted_at"), F.struct("counted_at", "count_id"))
+    return usable.groupBy(*SERIES_KEYS).agg(last.alias("_s")).select(*SERIES_KEYS, "_s.*")
+
+
+def restock_by_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per counted series: forecast demand after the count, the first day that
+    asks for more than the store can hold, and the day the stock runs out."""
+    forecasts = (read_table(spark, data_dir, "forecast_docs")
+                 .withColumn("forecast_date", strict_date("forecast_date"))
+                 .where(F.col("forecast_date").isNotNull() & F.col("predicted_sales").isNotNull()
+                        & ~F.isnan("predicted_sales"))
+                 .groupBy(*SERIES_KEYS, "forecast_date")
+                 .agg(F.max_by("predicted_sales", "_id").alias("predicted")))
+    stock = latest_stock(read_table(spark, data_dir, "stock_levels"))
+    due = forecasts.join(stock, SERIES_KEYS).where(F.col("forecast_date") > F.to_date("counted_at"))
+    so_far = F.sum("predicted").over(Window.partitionBy(*SERIES_KEYS).orderBy("forecast_date"))
+
+    def first_day(condition: Column) -> Column:
+        return F.min(F.when(condition, F.col("forecast_date")))
+
+    return (due.withColumn("_so_far", so_far)
+               .groupBy(*SERIES_KEYS)
+               .agg(F.first("on_hand").alias("on_hand"), F.first("capacity").alias("capacity"),
+                    F.sum("predicted").alias("demand"),
+                    first_day(F.col("predicted") > F.col("capacity")).alias("restock_date"),
+                    first_day(F.col("_so_far") > F.col("on_hand")).alias("stockout_date")))

@@ -150,3 +150,23 @@ SINGLE_SERIES_HISTORY_SQL = f"""WITH {TREND_ROWS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY date, origin, value NULLS FIRST) AS INTEGER) AS seq,
        date, value, origin
 FROM trend WHERE store_nbr = 1 AND family = 'DAIRY'"""
+
+RESTOCK_BY_CAPACITY_SQL = """WITH stock AS (
+    SELECT * FROM stock_levels WHERE family IS NOT NULL AND on_hand IS NOT NULL AND NOT isnan(on_hand)
+    QUALIFY row_number() OVER (PARTITION BY store_nbr, family ORDER BY counted_at DESC, count_id DESC) = 1),
+dated AS (
+    SELECT *, CAST(try_strptime(forecast_date, '%Y-%m-%d') AS DATE) AS day FROM forecast_docs
+    WHERE regexp_full_match(forecast_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+      AND predicted_sales IS NOT NULL AND NOT isnan(predicted_sales)),
+forecasts AS (
+    SELECT * FROM dated WHERE day IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY store_nbr, family, day ORDER BY _id DESC) = 1),
+due AS (
+    SELECT s.store_nbr, s.family, s.on_hand, s.capacity, f.day, f.predicted_sales AS predicted,
+           sum(f.predicted_sales) OVER (PARTITION BY s.store_nbr, s.family ORDER BY f.day) AS so_far
+    FROM stock s JOIN forecasts f ON s.store_nbr = f.store_nbr AND s.family = f.family
+    WHERE f.day > CAST(s.counted_at AT TIME ZONE 'UTC' AS DATE))
+SELECT store_nbr, family, on_hand, capacity, sum(predicted) AS demand,
+       min(day) FILTER (WHERE predicted > capacity AND NOT isnan(capacity)) AS restock_date,
+       min(day) FILTER (WHERE so_far > on_hand) AS stockout_date
+FROM due GROUP BY store_nbr, family, on_hand, capacity"""

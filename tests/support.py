@@ -10,7 +10,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("daily_sales", "pos_lines", "whatif_requests", "forecast_docs", "alert_docs")
+TABLES = ("daily_sales", "pos_lines", "whatif_requests", "forecast_docs", "alert_docs",
+          "stock_levels")
 
 
 def duck(sql: str, data_dir: str) -> pd.DataFrame:
