@@ -28,6 +28,34 @@ ANCHOR = 20
 COMPARED = 1 << 18
 
 
+def sorted_places(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the order of several columns of small whole numbers, and where in that order a new row begins.
+
+    Numbers are packed into one word with their place, so that plain sorting does.
+    """
+    n = len(columns[0])
+    place_bits = n.bit_length()
+    width = max(1, max(int(c.max(initial=0)) for c in columns).bit_length())
+    at_once = max(1, (63 - place_bits) // width)
+    places, order = np.arange(n), None
+    new = np.zeros(n, bool)
+    for end in range(len(columns), 0, -at_once):
+        key = np.zeros(n, np.int64)
+        for column in columns[max(0, end - at_once):end]:
+            key = key << width | column
+        packed = (key if order is None else key[order]) << place_bits | places
+        packed.sort()
+        if at_once >= len(columns):
+            new[1:] = packed[1:] >> place_bits != packed[:-1] >> place_bits
+        packed &= (1 << place_bits) - 1
+        order = packed if order is None else order[packed]
+    if at_once < len(columns):
+        for column in columns:
+            ordered = column[order]
+            new[1:] |= ordered[1:] != ordered[:-1]
+    return order, new
+
+
 def suffix_ranks(text: np.ndarray) -> np.ndarray:
     """Rank of every suffix of a sequence of positive integers, in linear recursion on two thirds of it."""
     n = len(text)
@@ -38,26 +66,25 @@ def suffix_ranks(text: np.ndarray) -> np.ndarray:
         return ranks
     padded = np.r_[text.astype(np.int64), 0, 0, 0]
     sample = np.r_[np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)]  # a suffix of zeros parts the two halves
-    top = int(padded.max()) + 1
-    pair = padded[sample] * top + padded[sample + 1]
-    if top >= 1 << 20:
-        pair = np.unique(pair, return_inverse=True)[1]
-    names = np.unique(pair * top + padded[sample + 2], return_inverse=True)[1] + 1
-    ranks = names - 1 if names.max() == len(names) else suffix_ranks(names)
+    order, new = sorted_places([padded[sample], padded[sample + 1], padded[sample + 2]])
+    names = np.empty(len(order), np.int64)
+    names[order] = np.cumsum(new) + 1
+    ranks = names - 1 if new.sum() == len(new) - 1 else suffix_ranks(names)
     rank = np.zeros(n + 3, np.int64)
     rank[sample] = ranks + 1
     rank[n:] = 0
-    wide = n + 3
+    by_rank = np.empty(len(sample), np.int64)
+    by_rank[ranks] = sample
+    sample = by_rank[by_rank < n]
+    wide, top = n + 3, int(padded.max()) + 1
     rest = np.arange(0, n, 3)
-    rest_one = padded[rest] * wide + rank[rest + 1]
-    order = np.argsort(rest_one, kind="stable")
-    rest, rest_one = rest[order], rest_one[order]
-    sample = sample[sample < n]
-    sample = sample[np.argsort(rank[sample], kind="stable")]
+    rest = rest[sorted_places([padded[rest], rank[rest + 1]])[0]]
     first, second = sample[sample % 3 == 1], sample[sample % 3 == 2]
     # Against places one after a multiple of three, one symbol and a rank decide; against the others, two symbols and a rank.
-    low_first = np.searchsorted(padded[first] * wide + rank[first + 1], rest_one)
-    pairs = np.unique(np.r_[padded[second] * top + padded[second + 1], padded[rest] * top + padded[rest + 1]], return_inverse=True)[1]
+    low_first = np.searchsorted(padded[first] * wide + rank[first + 1], padded[rest] * wide + rank[rest + 1])
+    pairs = padded[np.r_[second, rest]] * top + padded[np.r_[second, rest] + 1]
+    if top * top * wide >= 1 << 63:
+        pairs = np.unique(pairs, return_inverse=True)[1]
     low_second = np.searchsorted(pairs[:len(second)] * wide + rank[second + 2], pairs[len(second):] * wide + rank[rest + 2])
     place = np.arange(len(rest)) + low_first + low_second
     result = np.empty(n, np.int64)
@@ -81,6 +108,10 @@ def _repeated(contents: list[bytes], counts: np.ndarray, ids: np.ndarray, keys:
     for i in range(1, len(order), COMPARED):
         these = order[i - 1:i + COMPARED]
         new[i:i + COMPARED] = (prefixes[these[1:]] != prefixes[these[:-1]]).any(1)
+    shared = ~(new & np.r_[new[1:], True])  # a window that occurs once has no other beside it
+    order, new = order[shared], new[shared]
+    if not len(order):
+        return np.zeros(int(counts.sum()), bool)
     group = np.cumsum(new) - 1
     r, place = row[order], starts[row[order]] + at[order]
     earliest = np.lexsort((place, keys[r], ids[r], group))
