@@ -147,15 +147,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     ``docs`` needs ``doc_id`` and ``text``; null texts count as empty, and all
     texts without words share fingerprint zero.  Exact copies have one
     fingerprint, so groups of copies cost one comparison.  Returns one row per
-    input row: doc_id, text_key (hash of the text), print and component_id, the
-    smallest doc_id reachable over links (null only if all of them are null).
+    input row: doc_id, text_key (hash of the text), print, root (the smallest
+    fingerprint of the component) and component_id, the smallest doc_id
+    reachable over links (null only if all of them are null).  Where ids are null
+    or repeated, components can share a component_id, but never a root.
     """
     prints = stored(docs.select(F.col("doc_id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
                     .mapInArrow(_fingerprints(shingle_words), "doc_id long, text_key long, print long"), "fingerprints")
     roots = stored(fingerprint_components(prints, radius), "components")
     least = prints.groupBy("print").agg(F.min("doc_id").alias("least")).join(roots, "print")
     named = least.groupBy("root").agg(F.min("least").alias("component_id"))
-    return prints.join(roots.join(named, "root").drop("root"), "print")
+    return prints.join(roots.join(named, "root"), "print")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
@@ -166,7 +168,7 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     found = near_duplicates(docs, shingle_words, radius)
     first = F.struct(F.col("doc_id").isNull().alias("n"), F.col("doc_id").alias("d"), F.col("text_key").alias("t"))
-    chosen = found.groupBy("component_id").agg(F.min(first).alias("of")).select(F.col("of.d").alias("_id"), F.col("of.t").alias("_key"))
+    chosen = found.groupBy("root").agg(F.min(first).alias("of")).select(F.col("of.d").alias("_id"), F.col("of.t").alias("_key"))
     order = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
     number = "_row_of_equal_ones"
     return (docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left_semi")

@@ -100,6 +100,15 @@ def test_near_duplicates_keep_one_of_each_group(docs):
     assert kept.count() == len(set(component.values()))
 
 
+def test_unlike_texts_with_null_or_equal_ids_all_stay(spark):
+    unlike = [passage(start, 40) for start in range(0, 300, 50)]
+    ids = [None, None, None, 7, 7, 8]
+    rows = [*zip(ids, unlike), (None, unlike[0]), (9, unlike[1]), (7, unlike[3])]
+    kept = simhash_dedup.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(9 if text == unlike[1] else i, text) for i, text in zip(ids, unlike)]
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted(expected, key=str)
+
+
 def test_quality_counts_match_brute_force(docs):
     def counts(text):
         text = text or ""
