@@ -71,24 +71,29 @@ def _strength(groups: DataFrame, mean: float) -> float:
     return (1 - alike) / alike
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, seen: DataFrame) -> DataFrame:
     """Posterior share of good pages per host, from rows of host and outcome (1 good, 0 bad).
 
-    Null hosts and outcomes are left out.  Returns host, labelled, good_share
-    and upper_bound for hosts with labelled pages.
+    Null hosts and outcomes are left out.  The hosts of ``seen`` (column
+    ``host``) that have no labelled pages get the share of their registered
+    domain, else that of its suffix, else that of the whole.  Returns host,
+    labelled, good_share and upper_bound.
     """
     hosts = _with_levels(outcomes.where(F.col("host").isNotNull() & F.col("outcome").isNotNull())
                          .groupBy("host").agg(F.count("*").alias("n"), F.sum("outcome").cast("double").alias("good")))
     good, n = hosts.agg(F.sum("good"), F.sum("n")).first()
     mean = good / n if n else 1.0
     prior: Column = F.lit(mean)
-    posterior = hosts
+    unlabelled = seen.select("host", F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("good")).where(F.col("host") != "").distinct()
+    posterior = _with_levels(hosts.select("host", "n", "good").unionByName(unlabelled)
+                             .groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good")))
     for level in LEVELS:
         groups = hosts.groupBy(level).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
         strength = _strength(groups, mean)
         if level != "host":
-            posterior = posterior.join(groups.select(level, F.col("n").alias("level_n"), F.col("good").alias("level_good")), level)
-            share = (F.col("level_good") + strength * prior) / (F.col("level_n") + strength)
+            posterior = posterior.join(groups.select(level, F.col("n").alias("level_n"), F.col("good").alias("level_good")), level, "left")
+            level_n, level_good = (F.coalesce(c, F.lit(0)) for c in ("level_n", "level_good"))
+            share = (level_good + strength * prior) / (level_n + strength)
             posterior = posterior.withColumn(f"{level}_share", share).drop("level_n", "level_good")
             prior = F.col(f"{level}_share")
         else:
@@ -106,11 +111,11 @@ def url_verdicts(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] =
     ``pages`` needs ``page_id`` and ``url``; ``outcomes`` has ``host`` and
     ``outcome``.  A rule decides where one fits; otherwise a page is blocked if
     its host's posterior share of good pages is surely below ``least_good``.
-    Pages without a url or from hosts without labelled pages are allowed.
+    Pages without a url are allowed.
     """
     judged = (pages.select("page_id", url_part(F.col("url"), 1).alias("host"), url_part(F.col("url"), 2).alias("path"))
               .withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules)))
-    known = host_reputation(outcomes)
+    known = host_reputation(outcomes, judged)
     blocked = F.coalesce(F.col("upper_bound") < least_good, F.lit(False))
     return judged.join(known, "host", "left").select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"),

@@ -156,6 +156,18 @@ def test_url_rules_and_reputation(spark):
                    6: ("good.net", "/x", None, "allow"), 7: ("notexample.com", "/de/1", "com/de/", "block")}
 
 
+def test_hosts_without_labelled_pages_take_the_share_of_their_domain(spark):
+    pages = spark.createDataFrame([(1, "http://new.bad.net/x"), (2, "http://new.good.net/x"), (3, "http://other.net/x"), (4, "http://a.xyz/x"), (5, None)],
+                                  "page_id long, url string")
+    outcomes = spark.createDataFrame([(f"h{i}.{domain}", good) for i in range(20) for domain, good in (("bad.net", 0), ("good.net", 1), ("fine.com", 1))
+                                      for _ in range(20)], "host string, outcome int")
+    got = {r.page_id: r for r in url_filter.url_verdicts(pages, outcomes, rules=()).collect()}
+    assert {i: r.verdict for i, r in got.items()} == {1: "block", 2: "allow", 3: "allow", 4: "allow", 5: "allow"}
+    assert got[1].good_share < got[3].good_share < got[4].good_share < got[2].good_share
+    assert got[4].good_share == pytest.approx(2 / 3)
+    assert got[5].good_share is None
+
+
 @pytest.mark.parametrize("query, fold, share", [(quality_classifier.document_quality_scores, "quality", 0.97), (toxicity.document_toxicity, "toxic", 0.93)])
 def test_held_out_accuracy(spark, data_root, query, fold, share):
     folder = os.path.join(data_root, "sf0.01")
