@@ -20,8 +20,9 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50
 #: A word is common if it makes up this share of its language's words, so a language has 200 of them at most.
 COMMON_SHARE = 1 / 200
-#: Languages with a smaller share of all words get no reference; their texts are judged by the base rules alone.
-REFERENCE_SHARE = 1 / 100
+#: Languages with fewer words get no reference; their texts are judged by the base rules alone.
+#: Single long texts sway the reference of a smaller language so much that good texts seem far from it.
+LEAST_REFERENCE_WORDS = 20_000
 #: Largest Jensen-Shannon distances (0 to 1) of a kept text.
 MOST_CLASS_DISTANCE = 0.26
 MOST_WORD_DISTANCE = 0.25
@@ -91,15 +92,13 @@ def base_failed() -> Column:
 def language_references(docs: DataFrame) -> DataFrame:
     """Character classes and common words of each language, counted over all documents.
 
-    Returns lang, class_shares and word_shares (word to share).  The shares
-    asked of languages and words bound it to 100 rows of 200 words.
+    Returns lang, class_shares and word_shares (word to share).  Each language
+    is counted by itself, so no other one changes its reference.
     """
     known = docs.where(F.col("lang").isNotNull()).select("lang", "text")
     sums = with_words_and_classes(known).groupBy("lang").agg(
         F.sum(F.size("own")).alias("total"), *(F.sum(F.get("classes", F.lit(i))).alias(f"c{i}") for i in range(6)))
-    sums = stored(sums, "language-sums")
-    least = REFERENCE_SHARE * (sums.agg(F.sum("total")).first()[0] or 0)
-    kept = sums.where((F.col("total") >= least) & (F.col("total") > 0))
+    kept = stored(sums.where(F.col("total") >= LEAST_REFERENCE_WORDS), "language-sums")
     used = known.select("lang", F.explode(words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
     common = (used.join(kept.select("lang", "total"), "lang").where(F.col("count") >= COMMON_SHARE * F.col("total"))
               .groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("word", F.col("count") / F.col("total")))).alias("word_shares")))
@@ -126,16 +125,14 @@ def judge_quality(docs: DataFrame, most_class_distance: float = MOST_CLASS_DISTA
 
     ``docs`` needs doc_id, text and lang; repeated rows are judged each.  A
     text fails if it is short, mostly repeats itself, or lies too far from its
-    language.  Without a language, or with one too rare for a reference, the
+    language.  Without a language, or with one too small for a reference, the
     distances are null and only the base rules count.
     """
     references = language_references(docs)
-    common = [r[0] for r in references.select(F.explode(F.map_keys("word_shares"))).distinct().collect()]
-    features = text_features(docs)
-    own = features.join(F.broadcast(references), "lang", "left")
-    found = own.withColumn("found", F.filter("own", lambda w: w.isin(common)) if common else F.array().cast("array<string>"))
+    own = text_features(docs).join(references, "lang", "left")
+    found = own.withColumn("found", F.filter("own", lambda w: F.map_contains_key("word_shares", w)))
     shares = F.transform(
-        F.filter(F.array_distinct("found"), lambda w: F.map_contains_key("word_shares", w)),
+        F.array_distinct("found"),
         lambda w: F.struct(F.element_at("word_shares", w).alias("p"),
                            ((F.size("found") - F.size(F.array_remove("found", w))) / F.col("n_words")).alias("q")))
     measured = found.withColumn("shares", shares)

@@ -123,6 +123,16 @@ def test_quality_counts_match_brute_force(docs):
         sorted(((i, *counts(t)) for i, t in ROWS), key=str)
 
 
+def test_small_languages_are_judged_by_their_own_reference(spark):
+    table = " ".join(f"{i} | {i * 7}" for i in range(100))
+    small = spark.createDataFrame([*((i, passage(50 * i, 400), "fo") for i in range(60)), (60, table, "fo")], "doc_id long, text string, lang string")
+    large = spark.range(100, 400).selectExpr("id AS doc_id", "repeat('many words ', 5000) AS text", "'en' AS lang")
+    alone, among_others = ({r.doc_id: (r.kept, r.class_distance) for r in quality_rules.judge_quality(docs).where("doc_id < 100").collect()}
+                           for docs in (small, small.union(large)))
+    assert {i for i, (kept, _) in among_others.items() if not kept} == {60}
+    assert among_others == alone
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark, docs):
     item = [f"b{i}" for i in range(30)]
     replaced = [*item[:4], "other", *item[5:9], "words", *item[10:]]
