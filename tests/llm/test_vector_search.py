@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm import hard_negatives
+from shelfcast.llm import hard_negatives, neighbour_graph
 
 SCHEMA = "vec_id long, label int, vector array<float>, block string, group string, positives string"
 
@@ -74,3 +74,42 @@ def test_ranges_leave_out_only_rows_below_the_least_score():
 
 def test_hard_negatives_without_rows(spark):
     assert hard_negatives.hard_negatives(table(spark, []), F.lit(True)).count() == 0
+
+
+def expected_neighbours(rows, nearest):
+    rows = sorted({i: (i, [float(np.float32(x)) for x in v]) for i, _, v in sorted(
+        (r for r in rows if r[0] is not None and r[2] is not None and all(x is not None and math.isfinite(x) for x in r[2]) and any(r[2])),
+        key=lambda r: r[2], reverse=True)}.values())
+    return {i: sorted((-sum(a * b for a, b in zip(v, w)), j) for j, w in rows if j != i)[:nearest] for i, v in rows if i % 10 == 0}
+
+
+@pytest.mark.parametrize("shard_rows", [5000, 400])
+def test_neighbours_found_in_the_graphs(spark, monkeypatch, shard_rows):
+    """Most true neighbours are found, their scores are exact, and ties go to smaller ids."""
+    vectors = clustered(1200, 3).astype(np.float32)
+    vectors[200:260] = vectors[200]
+    monkeypatch.setattr(neighbour_graph, "MOST_ROWS", shard_rows)
+    monkeypatch.setattr(neighbour_graph, "MOST_QUERIES", shard_rows // 10)
+    rows = table(spark, vectors, ODD)
+    index = neighbour_graph.graph_index(rows)
+    assert index.select("vec_id").distinct().count() == index.count() == 1200
+    got = {}
+    for r in neighbour_graph.nearest_neighbours(index, rows.where("vec_id % 10 = 0")).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((-r.score, r.vec_id))
+        assert r.rank == len(got[r.query_id])
+    expected = expected_neighbours([(i, 0, v.tolist()) for i, v in enumerate(vectors)] + ODD, 20)
+    assert got.keys() == expected.keys()
+    assert all(len(x) == 20 and x == sorted(x) for x in got.values())
+    found = sum(len({j for _, j in got[q]} & {j for _, j in expected[q]}) for q in expected)
+    assert found >= 0.97 * 20 * len(expected)
+    copies = [j for _, j in got[200]]
+    assert [j for j in copies if 200 < j < 260] == list(range(201, 201 + sum(200 < j < 260 for j in copies)))
+
+
+def test_neighbours_of_few_rows(spark):
+    rows = table(spark, [[1.0, 0.0], [0.5, 0.5], [0.0, 1.0]])
+    got = neighbour_graph.nearest_neighbours(neighbour_graph.graph_index(rows), rows).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in got] == [(0, 1, 1, 0.5), (0, 2, 2, 0.0), (1, 1, 0, 0.5), (1, 2, 2, 0.5), (2, 1, 1, 0.5), (2, 2, 0, 0.0)]
+    none = rows.where("vec_id < 0")
+    assert neighbour_graph.nearest_neighbours(neighbour_graph.graph_index(none), rows).count() == 0
+    assert neighbour_graph.nearest_neighbours(neighbour_graph.graph_index(rows), none).count() == 0
