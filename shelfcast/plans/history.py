@@ -21,8 +21,9 @@ from shelfcast.operators.series import (date_gaps, moving_average, recent_rows,
 from shelfcast.schemas import HISTORY, HISTORY_KEYS, RAW_DAILY_SALES, SERIES_KEYS
 from shelfcast.session import scratch_path
 from shelfcast.sources import store
-from shelfcast.sources.history import (HISTORY_COLUMNS, load_current_history, rejection_reason,
-                                       valid_history)
+from shelfcast.sources.csv_files import read_csv, write_csv
+from shelfcast.sources.history import (HISTORY_COLUMNS, load_current_history, read_csv_history,
+                                       rejection_reason, valid_history)
 from shelfcast.sources.tables import read_table, table_path
 
 LOG = logging.getLogger(__name__)
@@ -152,8 +153,8 @@ def dated_rows(raw: DataFrame) -> DataFrame:
 def write_store_year_extract(spark: SparkSession, raw: DataFrame, path: str, year: int = 2017,
                              stores: Sequence[int] = (1, 2, 3)) -> dict:
     """Write the year extract as CSV with a header and report what it holds."""
-    store.write_csv(year_extract(dated_rows(raw), year, stores), path)
-    written = store.read_csv(spark, path, HISTORY)
+    write_csv(year_extract(dated_rows(raw), year, stores), path)
+    written = read_csv(spark, path, HISTORY)
     summary = written.agg(F.array_sort(F.collect_set("store_nbr")).alias("stores"),
                           F.count(F.lit(1)).alias("rows")).first()
     report = {"stores": list(summary["stores"]), "rows": summary["rows"]}
@@ -165,7 +166,7 @@ def extract_store_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2017 extract of stores 1-3, written as CSV and read back."""
     path = scratch_path(spark, "extract") + "/store_1_2_3_2017"
     write_store_year_extract(spark, read_table(spark, data_dir, "daily_sales"), path)
-    return store.read_csv(spark, path, HISTORY)
+    return read_csv(spark, path, HISTORY)
 
 
 def reporting_slice(history: DataFrame, stores: Sequence[int] = (1, 2, 3),
@@ -198,7 +199,7 @@ def first_history(spark: SparkSession, sources: list[dict]) -> DataFrame:
     for src in sources:
         if src.get("csv"):
             if store.path_exists(spark, src["path"]):
-                df = dated_rows(store.read_csv(spark, src["path"], RAW_DAILY_SALES))
+                df = read_csv_history(spark, src["path"]).where(F.col("date").isNotNull())
                 if not df.isEmpty():
                     return df
             continue

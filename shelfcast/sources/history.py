@@ -21,23 +21,20 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import strict_date
 from shelfcast.schemas import HISTORY_KEYS, RAW_DAILY_SALES
+from shelfcast.session import use_utc
+from shelfcast.sources.csv_files import read_csv
 
 HISTORY_COLUMNS = [f.name for f in RAW_DAILY_SALES.fields]
 
 
-def read_raw_daily_sales(spark: SparkSession, path: str, fmt: str = "parquet",
-                         options: dict | None = None) -> DataFrame:
-    """Read raw daily sales with the declared schema (no type inference).
+def read_csv_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every row of a history kept in CSV files with a header, date typed.
 
-    ``fmt`` may be any Spark data source (parquet, csv, a connector); CSV
-    sources are read with a header.
+    Only the date changes: text that is no real ``yyyy-MM-dd`` date is null.
     """
-    reader = spark.read.format(fmt).schema(RAW_DAILY_SALES)
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("mode", "PERMISSIVE")
-    if options:
-        reader = reader.options(**options)
-    return reader.load(path).select(*HISTORY_COLUMNS)
+    use_utc(spark)
+    return (read_csv(spark, path, RAW_DAILY_SALES).withColumn("date", strict_date("date"))
+            .select(*HISTORY_COLUMNS))
 
 
 def rejection_reason(raw: DataFrame):

@@ -16,15 +16,13 @@ All paths come from the caller; nothing here removes files.
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from shelfcast.schemas import HISTORY, HISTORY_KEYS
+from shelfcast.session import new_run_id
 from shelfcast.sources.history import latest_versions
 
 
@@ -36,12 +34,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def new_run_id() -> str:
-    """Sortable run identifier: UTC time to the microsecond plus a random tail."""
-    now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{now}-{uuid.uuid4().hex[:8]}"
-
-
 def append_run(df: DataFrame, path: str, fmt: str = "parquet", run_id: str | None = None,
                partition_by: tuple[str, ...] = ()) -> str | None:
     """Append ``df`` as a new run of a result table; skip an empty result.
@@ -146,54 +138,3 @@ def read_first_available(spark: SparkSession, sources: list[dict]) -> DataFrame:
         except AnalysisException as exc:
             tried.append(f"{path} ({exc.__class__.__name__})")
     raise ValueError("no history source has rows: " + ", ".join(tried))
-
-
-#: Quotes inside text are doubled, a backslash is a plain character and spaces stay.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-#: An unquoted empty field is null and a quoted one is empty text; no text equals the mark for null.
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000null", "emptyValue": ""}
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a CSV extract with a header (and no index column) that replaces the one at ``path``.
-
-    The files of an earlier extract are moved into a folder ``_replaced-...``
-    beside the new ones, which readers of the folder pass over.
-    """
-    spark = df.sparkSession
-    run_id = new_run_id()
-    staged = f"{path}/_written-{run_id}"
-    (df.write.options(**CSV_OPTIONS)
-       .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(staged))
-    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def move(source: str, target: str) -> None:
-        fs.mkdirs(to_path(target))
-        for status in fs.listStatus(to_path(source)):
-            name = status.getPath().getName()
-            if not name.startswith(("_", ".")) and not fs.rename(status.getPath(), to_path(f"{target}/{name}")):
-                raise OSError(f"cannot move {name} from {source} to {target}")
-
-    move(path, f"{path}/_replaced-{run_id}")
-    move(staged, path)
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files with a header, whoever wrote them, as the columns of ``schema``.
-
-    Columns are matched by name, so their order is free; one that the files
-    lack is null, others are left out.
-    """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
-    declared = {f.name: f.dataType for f in schema.fields}
-    names = reader.csv(path).columns
-    df = reader.schema(T.StructType(
-        [T.StructField(n, declared.get(n, T.StringType())) for n in names])).csv(path)
-    return df.select(*[F.col(n) if n in names else F.lit(None).cast(t).alias(n)
-                       for n, t in declared.items()])

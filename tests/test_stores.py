@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.plans import history, stored
 from shelfcast.schemas import HISTORY, RAW_DAILY_SALES
-from shelfcast.sources import store
-from shelfcast.sources.history import current_history, valid_history
+from shelfcast.sources import csv_files, store
+from shelfcast.sources.history import current_history, read_csv_history, valid_history
 
 T0 = dt.datetime(2017, 8, 1, 3, 0, tzinfo=dt.timezone.utc)
 
@@ -99,7 +99,7 @@ def test_csv_extract_round_trip_keeps_spaces_and_commas(spark):
     path = _scratch() + "/extract"
     report = history.write_store_year_extract(spark, _raw(spark, rows), path)
     assert report == {"stores": [1, 2], "rows": 2}
-    back = sorted(map(tuple, store.read_csv(spark, path, HISTORY).collect()), key=lambda r: r[0])
+    back = sorted(map(tuple, csv_files.read_csv(spark, path, HISTORY).collect()), key=lambda r: r[0])
     assert back[0][3] == "DAIRY " and back[1][3] == "IMPORTED FOODS, SAUCES"
     assert back[1][4] != back[1][4] and back[1][5] is None
 
@@ -110,7 +110,7 @@ def test_csv_extract_keeps_every_character_and_replaces_the_one_before(spark):
     path = _scratch() + "/extract"
     for part in (rows[:3], rows):
         history.write_store_year_extract(spark, _raw(spark, part), path)
-        back = store.read_csv(spark, path, HISTORY).orderBy("id").collect()
+        back = csv_files.read_csv(spark, path, HISTORY).orderBy("id").collect()
         assert [r["family"] for r in back] == texts[:len(part)]
         assert all(r["sales"] is None and r["ingested_at"] is not None for r in back)
     assert history.write_store_year_extract(spark, _raw(spark, []), path) == {"stores": [], "rows": 0}
@@ -125,6 +125,36 @@ def test_ordinary_csv_with_a_header_is_a_history_source(spark, tmp_path):
     assert got[0]["sales"] != got[0]["sales"] and got[0]["onpromotion"] is None
 
 
+def test_csv_columns_are_found_by_name_in_every_file(spark, tmp_path):
+    folder = tmp_path / "nightly [1] loads"
+    folder.mkdir()
+    (folder / "a.csv").write_text("id,date,store_nbr,family,sales,onpromotion,ingested_at\n"
+                                  "1,2017-01-02,1,DAIRY,9,7,2017-01-03T00:00:00.000001Z\n")
+    (folder / "b.csv").write_text("\ufeffonpromotion,sales,Family,id,date,note\n7,9,\"\",2,02/01/2017,\"two\nlines\"\n,,,3,,\n")
+    (folder / "c 100%.csv").write_text("\nfamily,id,id\n\"EGGS, \"\"XL\"\"\",4,5\n")
+    got = {r["id"]: r for r in read_csv_history(spark, str(folder).replace("[", "\\[").replace("]", "\\]")).collect()}
+    assert [tuple(got[i])[1:6] for i in (1, 2, 3, 4)] == [
+        (dt.date(2017, 1, 2), 1, "DAIRY", 9.0, 7), (None, None, "", 9.0, 7), (None,) * 5, (None, None, 'EGGS, "XL"', None, None)]
+    assert got[1]["ingested_at"].microsecond == 1
+
+
+def test_text_in_a_column_of_numbers_fails(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text("id,sales\n1,2.5\n2,many\n")
+    with pytest.raises(Exception, match="many"):
+        read_csv_history(spark, str(tmp_path)).collect()
+
+
+def test_an_unfinished_extract_is_not_read(spark):
+    path = _scratch() + "/extract"
+    first = csv_files.write_csv(spark.range(3), path)
+    schema = spark.range(1).schema
+    csv_files.write_csv(spark.range(5), path)
+    unfinished = f"{path}/{csv_files.VERSION}9"
+    spark.range(9).write.option("header", True).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).csv(unfinished)
+    assert csv_files.read_csv(spark, path, schema).count() == 5
+    assert csv_files.read_csv(spark, first, schema).count() == 3
+
+
 def test_fallback_order_and_empty_sources(spark, sf_small):
     root = _scratch()
     empty = f"{root}/empty_history"
