@@ -4,7 +4,7 @@ A line is an event when, with surrounding white space removed, it is a JSON
 object.  Members are read by their JSON type, not coerced:
 
 * ``timestamp``: a JSON string holding an ISO date-time
-  (``yyyy-MM-ddTHH:mm:ss`` with an optional fraction of up to six digits and
+  (``yyyy-MM-ddTHH:mm:ss`` with an optional fraction, cut to microseconds, and
   an optional zone ``Z`` or ``+hh:mm``), UTC when no zone is given;
   anything else gives null;
 * ``product_id`` / ``store_id``: JSON strings, kept exactly; else null;
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 # ISO date-time text as accepted for the event time.
 ISO_TIMESTAMP_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-                         r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
+                         r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
 # Integral variant types; a JSON number with a fraction or exponent is a decimal or double.
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 WHITESPACE = " \t\r\n"
@@ -73,6 +73,8 @@ def iso_timestamp(text: Column) -> Column:
     Spark's ISO-8601 string-to-timestamp cast, given an explicit zone so the
     session zone never matters.
     """
+    # Only longer texts than this can hold more than six digits.
+    text = F.when(F.length(text) > 27, F.regexp_replace(text, r"(\.[0-9]{6})[0-9]+", "$1")).otherwise(text)
     has_zone = text.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})\z")
     zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))

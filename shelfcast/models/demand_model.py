@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,16 +75,22 @@ def fit_linear(train: DataFrame, label: str = "sales") -> PipelineModel:
     sum to one), so the model is fitted with every family indicator and no
     separate intercept: the same column space, hence the same least-squares
     predictions, but a non-singular normal-equation system that the exact
-    Cholesky solver accepts.  A family unseen in training gets no family term.
+    Cholesky solver accepts.  A family unseen in training is predicted at the
+    average level: the mean of the family terms is added for it.
     """
     indexer = _indexer()
     encoder = OneHotEncoder(inputCols=["family_idx"], outputCols=["family_vec"], dropLast=True,
                             handleInvalid="error")
     assembler = VectorAssembler(inputCols=list(LINEAR_FEATURES), outputCol="features")
-    ols = LinearRegression(featuresCol="features", labelCol=label, predictionCol="predicted_sales",
+    ols = LinearRegression(featuresCol="features", labelCol=label, predictionCol="_fitted",
                            regParam=0.0, elasticNetParam=0.0, solver="normal",
                            standardization=False, fitIntercept=False)
-    return Pipeline(stages=[indexer, encoder, assembler, ols]).fit(train)
+    model = Pipeline(stages=[indexer, encoder, assembler, ols]).fit(train)
+    families = len(model.stages[0].labelsArray[0])
+    level = float(model.stages[-1].coefficients.toArray()[-families:].mean())
+    centred = SQLTransformer(statement=f"SELECT *, _fitted + IF(family_idx = {families}, {level!r}D, 0D) AS predicted_sales "
+                                       "FROM __THIS__")
+    return PipelineModel([*model.stages, centred])
 
 
 def predict(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

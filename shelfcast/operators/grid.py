@@ -1,11 +1,8 @@
 """The forecast grid: series × the days after the last observed date.
 
-The grid is generated with ``explode`` rather than joins.  The horizon start
-is a scalar subquery (one value planned by Spark, never collected by this
-code), and the listed stores are a literal array, so every family row simply
-expands into stores × days.  When the stores come from the data as well, the
-families are expanded from a sorted array, since product families are a small
-catalogue dimension, while stores stay distributed rows.
+The horizon start is a scalar subquery, one value that Spark plans.  Families are
+expanded into days, and a list of stores into rows; stores that come from the data
+are joined by day, so that neither families nor stores are gathered in one place.
 """
 
 from __future__ import annotations
@@ -23,34 +20,32 @@ def horizon_dates(last_date: Column, horizon: int = 7) -> Column:
     return F.sequence(F.date_add(last_date, 1), F.date_add(last_date, horizon))
 
 
-def _calendar(df: DataFrame, weekday: str) -> DataFrame:
+def family_days(features: DataFrame, horizon: int = 7, onpromotion: int = 0,
+                weekday: str = "sunday1") -> DataFrame:
+    """Every trained family on each of the ``horizon`` days after the last date."""
+    last = features.select(F.max("date")).scalar()
+    days = features.select("family").distinct().withColumn("forecast_date", F.explode(horizon_dates(last, horizon)))
     d = F.col("forecast_date")
-    return df.select("store_nbr", "family", "forecast_date",
-                     F.dayofyear(d).alias("day_of_year"),
-                     weekday_number(d, weekday).alias("day_of_week"),
-                     F.month(d).alias("month"))
+    return days.select("family", "forecast_date", F.dayofyear(d).alias("day_of_year"),
+                       weekday_number(d, weekday).alias("day_of_week"), F.month(d).alias("month"),
+                       F.lit(int(onpromotion)).alias("onpromotion"))
 
 
-def future_grid(features: DataFrame, horizon: int = 7,
-                stores: Sequence[int] | None = (1, 2, 3), onpromotion: int = 0,
-                weekday: str = "sunday1") -> DataFrame:
+def in_stores(days: DataFrame, features: DataFrame, horizon: int = 7,
+              stores: Sequence[int] | None = (1, 2, 3)) -> DataFrame:
+    """The rows of ``days`` for each listed store, or for every store of ``features``."""
+    if stores is not None:
+        return days.select(F.explode(F.array(*[F.lit(int(s)) for s in stores])).alias("store_nbr"), "*")
+    last = features.select(F.max("date")).scalar()
+    open_days = features.select("store_nbr").distinct().withColumn("forecast_date", F.explode(horizon_dates(last, horizon)))
+    return open_days.join(days, "forecast_date").select("store_nbr", *days.columns)
+
+
+def future_grid(features: DataFrame, horizon: int = 7, stores: Sequence[int] | None = (1, 2, 3)) -> DataFrame:
     """Stores × trained families × the ``horizon`` days after the last date.
 
     ``stores=None`` pairs every store of the training rows with every family
     of the training rows.  Pairs without history are included; the alert
     join drops them later.
     """
-    last = features.select(F.max("date")).scalar()
-    families = features.select("family").distinct()
-    if stores is not None:
-        expanded = (families
-                    .withColumn("store_nbr", F.explode(F.array(*[F.lit(int(s)) for s in stores])))
-                    .withColumn("forecast_date", F.explode(horizon_dates(last, horizon))))
-    else:
-        family_list = features.select(F.array_sort(F.collect_set("family"))).scalar()
-        expanded = (features.select("store_nbr").distinct()
-                    .withColumn("family", F.explode(family_list))
-                    .withColumn("forecast_date", F.explode(horizon_dates(last, horizon))))
-    return (_calendar(expanded, weekday)
-            .withColumn("store_nbr", F.col("store_nbr").cast("int"))
-            .withColumn("onpromotion", F.lit(int(onpromotion))))
+    return in_stores(family_days(features, horizon), features, horizon, stores)

@@ -19,7 +19,7 @@ typed_lines AS (
 parsed_lines AS (
     SELECT line_id, batch_id, received_at, value, is_event,
            CASE WHEN is_event AND regexp_full_match(ts_text,
-                    '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?')
+                    '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
                 THEN try_cast(CASE WHEN regexp_matches(ts_text, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN ts_text
                                    ELSE ts_text || '+00:00' END AS TIMESTAMPTZ) END AS event_time,
            CASE WHEN is_event THEN product_id END AS product_id,

@@ -19,10 +19,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.models.demand_model import (ForestSettings, family_index, fit_forest, fit_linear,
+from shelfcast.models.demand_model import (FEATURES, ForestSettings, family_index, fit_forest, fit_linear,
                                            predict)
 from shelfcast.operators.alerts import ALERT_COLUMNS, baseline_table, demand_alerts
-from shelfcast.operators.grid import future_grid
+from shelfcast.operators.grid import family_days, future_grid, in_stores
 from shelfcast.operators.series import (DEFAULT_SINCE, DEFAULT_STORES, forecast_features,
                                         last_observed_date, series_baseline, weekday_profile)
 from shelfcast.schemas import SERIES_KEYS
@@ -60,14 +60,20 @@ def materialise(df: DataFrame, partitions: int | None = None,
 
 def features_for(spark: SparkSession, data_dir: str, since=DEFAULT_SINCE,
                  stores=DEFAULT_STORES) -> DataFrame:
-    return forecast_features(load_current_history(spark, data_dir), since, stores)
+    return forecast_features(load_current_history(spark, data_dir, since, stores), since, stores)
 
 
 def forecast_from_features(features: DataFrame, config: ForecastConfig) -> DataFrame:
-    """Fit the forest on ``features`` and score the week-ahead grid."""
+    """Fit the forest on ``features`` and score the week-ahead grid.
+
+    Unless the store is a feature, each family and day is scored once for all stores.
+    """
     model = fit_forest(features, config.forest)
-    grid = future_grid(features, config.horizon, config.stores)
-    return predict(model, grid, ["store_nbr", "family", "forecast_date"])
+    columns = ["store_nbr", "family", "forecast_date"]
+    if "store_nbr" in config.forest.features:
+        return predict(model, future_grid(features, config.horizon, config.stores), columns)
+    scored = predict(model, family_days(features, config.horizon), columns[1:])
+    return in_stores(scored, features, config.horizon, config.stores)
 
 
 def run_forecast(spark: SparkSession, data_dir: str,
@@ -158,7 +164,17 @@ ALL_STORES = ForecastConfig(stores=None)
 def forecast_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week-ahead forecast for every store and family of the training rows."""
     _, forecasts, _ = run_forecast(spark, data_dir, ALL_STORES)
-    return published(forecasts, scratch_path(spark, "forecasts") + "/forecasts")
+    return published(forecasts, scratch_path(spark, "forecasts") + "/forecasts", ("forecast_date",))
+
+
+BY_STORE = ForecastConfig(stores=None, forest=ForestSettings(features=("store_nbr", *FEATURES)))
+
+
+def forecast_by_store_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week-ahead forecast of a model that also knows the store, so that stores
+    selling one family get forecasts of their own."""
+    _, forecasts, _ = run_forecast(spark, data_dir, BY_STORE)
+    return published(forecasts, scratch_path(spark, "forecasts-by-store") + "/forecasts", ("forecast_date",))
 
 
 def demand_alerts_all_series(spark: SparkSession, data_dir: str) -> DataFrame:

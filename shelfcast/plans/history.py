@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import (iso_weekday, promo_flag, strict_date, weekday_monday0,
                                        year_range)
 from shelfcast.functions.rules import CHANGE_THRESHOLD, MIN_BASELINE, relative_change
-from shelfcast.operators.series import (date_gaps, moving_average, recent_rows,
+from shelfcast.operators.series import (DEFAULT_SINCE, DEFAULT_STORES, date_gaps, moving_average, recent_rows,
                                         series_row_counts as _series_row_counts, training_slice)
 from shelfcast.schemas import HISTORY, HISTORY_KEYS, RAW_DAILY_SALES, SERIES_KEYS
 from shelfcast.session import scratch_path
@@ -32,6 +32,10 @@ QUALITY_CHECKS = ("bad_date", "null_store", "null_family", "null_sales", "nan_sa
                   "negative_sales", "null_onpromotion", "repeated_row", "superseded")
 
 
+#: A load fails if a larger share of its rows has no real date, store or family.
+MAX_BAD_SHARE = 0.5
+
+
 def _usable_sales():
     return F.col("sales").isNotNull() & ~F.isnan("sales")
 
@@ -70,6 +74,15 @@ def quality_counts(raw: DataFrame) -> DataFrame:
     return counts.select(F.expr(f"stack({len(QUALITY_CHECKS)}, {stack}) AS (check, rows)"))
 
 
+def check_bad_share(raw: DataFrame, most: float | None) -> dict:
+    """Numbers of all and of rejected rows; a ``ValueError`` when more than the share ``most`` is rejected."""
+    totals = raw.select(rejection_reason(raw).alias("reason")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("reason").alias("rejected")).first().asDict()
+    if most is not None and totals["rejected"] > most * totals["rows"]:
+        raise ValueError(f"load rejected: {totals['rejected']} of {totals['rows']} rows are bad")
+    return totals
+
+
 def load_history(spark: SparkSession, raw: DataFrame, history_path: str, quarantine_path: str,
                  report_path: str | None = None, max_bad_share: float | None = None) -> dict:
     """Validate one raw load and store it.
@@ -83,18 +96,14 @@ def load_history(spark: SparkSession, raw: DataFrame, history_path: str, quarant
     loaded_at = F.current_timestamp()
     tagged = raw.withColumn("reason", rejection_reason(raw))
     report = quality_counts(raw).withColumn("loaded_at", loaded_at).checkpoint(eager=True)
-    totals = tagged.agg(F.count(F.lit(1)).alias("rows"),
-                        F.count("reason").alias("rejected")).first()
-    if max_bad_share is not None and totals["rows"] and \
-            totals["rejected"] / totals["rows"] > max_bad_share:
-        raise ValueError(f"load rejected: {totals['rejected']} of {totals['rows']} rows are bad")
+    totals = check_bad_share(raw, max_bad_share)
     (tagged.where(F.col("reason").isNotNull())
            .withColumn("quarantined_at", loaded_at)
            .write.mode("append").parquet(quarantine_path))
     valid_history(raw).write.mode("append").parquet(history_path)
     if report_path:
         report.write.mode("append").parquet(report_path)
-    return {"rows": totals["rows"], "rejected": totals["rejected"]}
+    return totals
 
 
 def load_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +125,18 @@ def upsert_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.current_stored_history(spark, path)
 
 
-def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Defect counts of the raw history, one row per check, as stored for the load."""
-    return store.published(quality_counts(read_table(spark, data_dir, "daily_sales")),
-                           scratch_path(spark, "quality-report") + "/report")
+def history_quality_report(spark: SparkSession, data_dir: str, path: str | None = None,
+                           max_bad_share: float = MAX_BAD_SHARE) -> DataFrame:
+    """Defect counts of the raw history, one row per check, as stored for the load.
+
+    The report is stored at ``path`` with the load's time.  Too large a share of
+    rows that can't enter the history fails the load.
+    """
+    raw = read_table(spark, data_dir, "daily_sales")
+    path = path or scratch_path(spark, "quality-report") + "/report"
+    report = store.published(quality_counts(raw).withColumn("loaded_at", F.current_timestamp()), path)
+    check_bad_share(raw, max_bad_share)
+    return report.drop("loaded_at")
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +285,7 @@ def approx_dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current history of stores 1-3 since 2017-07-01, all columns."""
-    return training_slice(load_current_history(spark, data_dir))
+    return training_slice(load_current_history(spark, data_dir, DEFAULT_SINCE, DEFAULT_STORES))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

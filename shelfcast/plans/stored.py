@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import strict_date
 from shelfcast.operators.alerts import ALERT_COLUMNS, baseline_table, demand_alerts, rule_table
-from shelfcast.operators.series import forecast_features
+from shelfcast.functions.rules import classify_demand
+from shelfcast.operators.series import DEFAULT_SINCE, forecast_features, moving_average
 from shelfcast.schemas import SERIES_KEYS
 from shelfcast.session import scratch_path
 from shelfcast.sources import store
@@ -152,7 +153,7 @@ def single_series_history(spark: SparkSession, data_dir: str, store_nbr: int = 1
 
 def all_store_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak moving average per series over the training rows of every store."""
-    return baseline_table(forecast_features(load_current_history(spark, data_dir), stores=None))
+    return baseline_table(forecast_features(load_current_history(spark, data_dir, DEFAULT_SINCE), stores=None))
 
 
 def demand_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,3 +245,31 @@ def restock_by_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.sum("predicted").alias("demand"),
                     first_day(F.col("predicted") > F.col("capacity")).alias("restock_date"),
                     first_day(F.col("_so_far") > F.col("on_hand")).alias("stockout_date")))
+
+
+# -- alerts against what was sold -----------------------------------------------------
+
+def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored demand alerts came true, per type.
+
+    An alert is judged when its day has usable sales and its series a baseline by
+    then, the peak moving average of the days before.  It came true if the demand
+    rules give its type for what was sold.  Alerts and history meet once, dealt by
+    series: an alert takes its place before the history row of its day.
+    """
+    alerts = (read_table(spark, data_dir, "alert_docs").where(F.col("alert_type").isin(*BATCH_TYPES))
+              .select(ALERT_CONTENT).distinct()
+              .select(*SERIES_KEYS, strict_date("alert_date").alias("date"), "alert_type"))
+    history = moving_average(load_current_history(spark, data_dir, DEFAULT_SINCE))
+    usable = F.col("sales").isNotNull() & ~F.isnan("sales")
+    average = F.when(usable & F.col("onpromotion").isNotNull() & ~F.isnan("moving_avg_7d"), F.col("moving_avg_7d"))
+    days = history.select(*SERIES_KEYS, "date", F.when(usable, F.col("sales")).alias("actual"), average.alias("average"))
+    before = Window.partitionBy(*SERIES_KEYS).orderBy("date", F.col("alert_type").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    same_day = Window.partitionBy(*SERIES_KEYS, "date")
+    judged = (alerts.unionByName(days, allowMissingColumns=True)
+              .withColumns({"base": F.max("average").over(before), "actual": F.max("actual").over(same_day)})
+              .where(F.col("alert_type").isNotNull()))
+    known = F.col("actual").isNotNull() & F.col("base").isNotNull()
+    return judged.groupBy("alert_type").agg(
+        F.count(F.lit(1)).alias("alerts"), F.count_if(known).alias("judged"),
+        F.count_if(known & (classify_demand("actual", "base") == F.col("alert_type"))).alias("came_true"))

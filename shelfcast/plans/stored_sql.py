@@ -170,3 +170,21 @@ SELECT store_nbr, family, on_hand, capacity, sum(predicted) AS demand,
        min(day) FILTER (WHERE predicted > capacity AND NOT isnan(capacity)) AS restock_date,
        min(day) FILTER (WHERE so_far > on_hand) AS stockout_date
 FROM due GROUP BY store_nbr, family, on_hand, capacity"""
+
+ALERT_OUTCOMES_SQL = f"""WITH {ALL_STORE_FEATURES_CTE},
+alerts AS (SELECT DISTINCT * EXCLUDE (_id) FROM alert_docs WHERE alert_type IN ('RESTOCK', 'SPIKE', 'DROP')),
+measured AS (
+    SELECT alert_type,
+           (SELECT any_value(h.sales) FROM current_history h
+            WHERE h.store_nbr = a.store_nbr AND h.family = a.family AND strftime(h.date, '%Y-%m-%d') = a.alert_date
+              AND NOT isnan(h.sales)) AS actual,
+           (SELECT max(moving_avg_7d) FROM features f
+            WHERE f.store_nbr = a.store_nbr AND f.family = a.family
+              AND strftime(f.date, '%Y-%m-%d') < a.alert_date) AS base
+    FROM alerts a)
+SELECT alert_type, count(*) AS alerts, count(actual + base) AS judged,
+       count(CASE WHEN base IS NOT NULL AND alert_type =
+                 CASE WHEN actual > 500 THEN 'RESTOCK'
+                      WHEN base > 10 AND (actual - base) / base > 0.30 THEN 'SPIKE'
+                      WHEN base > 10 AND (actual - base) / base < -0.30 THEN 'DROP' END THEN 1 END) AS came_true
+FROM measured GROUP BY alert_type"""

@@ -16,11 +16,13 @@ different series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import strict_date
-from shelfcast.schemas import HISTORY_KEYS, RAW_DAILY_SALES
+from shelfcast.schemas import HISTORY_KEYS, RAW_DAILY_SALES, SERIES_KEYS
 from shelfcast.session import use_utc
 from shelfcast.sources.csv_files import read_csv
 
@@ -59,25 +61,30 @@ def valid_history(raw: DataFrame) -> DataFrame:
 def latest_versions(history: DataFrame, keys=HISTORY_KEYS) -> DataFrame:
     """Keep, per key, the row with the latest ``ingested_at``, ties to the larger ``id``.
 
-    Written as a grouped ``max`` over a struct whose leading fields are the
-    version order, so Spark combines partially before the shuffle: only one
-    candidate per key and map task crosses the network, and a key that was
-    re-sent many times cannot build up a large group.
+    The rows are dealt by series and sorted by day, which is also what windows
+    and aggregates over a series need: they follow without another exchange.
     """
     others = [c for c in history.columns if c not in keys and c not in ("ingested_at", "id")]
-    best = F.max(F.struct(F.col("ingested_at"), F.col("id"), *[F.col(c) for c in others]))
-    return (history.groupBy(*keys).agg(best.alias("_v"))
-                   .select(*[F.col(k) for k in keys], F.col("_v.ingested_at"), F.col("_v.id"),
-                           *[F.col(f"_v.{c}") for c in others])
-                   .select(*history.columns))
+    newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in ("ingested_at", "id", *others)])
+    return (history.repartition(*SERIES_KEYS).withColumn("_version", F.row_number().over(newest_first))
+            .where(F.col("_version") == 1).drop("_version"))
+
 
+def current_history(raw: DataFrame, since: str | None = None, stores: Sequence[int] | None = None) -> DataFrame:
+    """One row per (store_nbr, family, date): the latest valid version.
 
-def current_history(raw: DataFrame) -> DataFrame:
-    """One row per (store_nbr, family, date): the latest valid version."""
+    ``since`` (a ``yyyy-MM-dd`` text) and ``stores`` bound the raw rows that are
+    read: valid date texts sort like their dates, so both reach the scan.
+    """
+    if since is not None:
+        raw = raw.where(F.col("date") >= since)
+    if stores is not None:
+        raw = raw.where(F.col("store_nbr").isin(list(stores)))
     return latest_versions(valid_history(raw))
 
 
-def load_current_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_current_history(spark: SparkSession, data_dir: str, since: str | None = None,
+                         stores: Sequence[int] | None = None) -> DataFrame:
     """Current history from the ``daily_sales`` table under ``data_dir``."""
     from shelfcast.sources.tables import read_table
-    return current_history(read_table(spark, data_dir, "daily_sales"))
+    return current_history(read_table(spark, data_dir, "daily_sales"), since, stores)

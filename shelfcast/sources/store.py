@@ -64,11 +64,11 @@ def read_latest_run(spark: SparkSession, path: str, fmt: str = "parquet",
     return df.where(F.col("run_id") == latest).drop("run_id")
 
 
-def published(df: DataFrame, path: str) -> DataFrame:
+def published(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Store ``df`` as the current run of ``path`` and return what is stored now:
     these rows, or those of the run before when there are none."""
-    append_run(df, path)
-    return read_latest_run(df.sparkSession, path, schema=df.schema)
+    append_run(df, path, partition_by=partition_by)
+    return read_latest_run(df.sparkSession, path, schema=df.schema).select(df.columns)
 
 
 def read_history_store(spark: SparkSession, path: str) -> DataFrame | None:
