@@ -224,7 +224,8 @@ def first_history(spark: SparkSession, sources: list[dict]) -> DataFrame:
             df = store.read_first_available(spark, [src])
         except ValueError:
             continue
-        return dated_rows(df.select(*HISTORY_COLUMNS)) if src.get("raw") else df
+        df = df.select(*HISTORY_COLUMNS)
+        return dated_rows(df) if src.get("raw") else df
     raise ValueError("no history source has rows: " + ", ".join(s["path"] for s in sources))
 
 

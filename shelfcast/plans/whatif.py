@@ -6,16 +6,15 @@ trains a forest of 20 fully grown trees on day of year, Monday-based
 weekday and the promotion flag; series with ten rows or fewer get no
 prediction.
 
-Spark does the distribution: history and requests are co-grouped by series
-and each group is fitted and scored in one task.  A series asked about very
-often is split into several buckets (requests spread by id, the series'
-history copied to each bucket), so no task receives an unbounded share of
-the requests; every bucket fits the same forest because the fit is seeded
-and the rows are sorted by date.
+Spark does the distribution: history and the different days asked about are
+co-grouped by series, each group is fitted and scored in one task, and the answers
+are joined back to the requests.  A series has at most a few thousand different
+days, so no number of requests makes a group large.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +22,17 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import promo_flag, weekday_monday0
 from shelfcast.models.series_forest import forest_predict
 from shelfcast.schemas import SERIES_KEYS
-from shelfcast.sources.history import load_current_history
+from shelfcast.session import checkpoint_root
+from shelfcast.sources.history import current_history
 from shelfcast.sources.tables import read_table
 
 MIN_ROWS = 11
 TREES = 20
 SEED = 42
-REQUESTS_PER_TASK = 50_000
+#: What a prediction depends on besides the promotion.
+DAY = ["day_of_year", "weekday"]
 
-PREDICTION_SCHEMA = ("request_id long, store_nbr int, family string, "
+PREDICTION_SCHEMA = ("store_nbr int, family string, day_of_year int, weekday int, "
                      "with_promo double, without_promo double")
 
 
@@ -51,57 +52,53 @@ def with_history_rows(requests: DataFrame, train: DataFrame) -> DataFrame:
                     .withColumn("history_rows", F.coalesce("history_rows", F.lit(0)).cast("long")))
 
 
-def _fit_and_score(history: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
-    if requests.empty or len(history) < MIN_ROWS:
-        return pd.DataFrame(columns=["request_id", "store_nbr", "family", "with_promo",
-                                     "without_promo"])
+def _fit_and_score(history: pd.DataFrame, days: pd.DataFrame) -> pd.DataFrame:
+    """Predictions with and without promotion for the distinct days asked of one series."""
+    if days.empty or len(history) < MIN_ROWS:
+        return pd.DataFrame(columns=[*SERIES_KEYS, *DAY, "with_promo", "without_promo"])
     history = history.sort_values("date", kind="stable")
-    x = history[["day_of_year", "weekday", "is_promo"]].to_numpy()
-    y = history["sales"].to_numpy(dtype=float)
-    doy = requests["target_doy"].to_numpy()
-    wd = requests["target_weekday"].to_numpy()
-    n = len(requests)
-    queries = pd.DataFrame({"d": list(doy) * 2, "w": list(wd) * 2,
-                            "p": [1] * n + [0] * n}).to_numpy()
-    pred = forest_predict(x, y, queries, trees=TREES, seed=SEED)
-    return pd.DataFrame({"request_id": requests["request_id"].to_numpy(),
-                         "store_nbr": requests["store_nbr"].to_numpy(),
-                         "family": requests["family"].to_numpy(),
-                         "with_promo": pred[:n], "without_promo": pred[n:]})
-
-
-def score_requests(train: DataFrame, requests: DataFrame,
-                   requests_per_task: int = REQUESTS_PER_TASK) -> DataFrame:
-    """Predictions with and without promotion for every eligible request."""
-    eligible = requests.where(F.col("history_rows") >= MIN_ROWS)
-    buckets = (eligible.groupBy(*SERIES_KEYS)
-                       .agg(F.ceil(F.count(F.lit(1)) / F.lit(requests_per_task)).cast("int")
-                            .alias("_buckets")))
-    hist = (train.join(buckets, SERIES_KEYS, "inner")
-                 .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)))
-                 .select(*SERIES_KEYS, "_bucket", "date", "day_of_year", "weekday", "is_promo",
-                         "sales"))
-    reqs = (eligible.join(buckets, SERIES_KEYS, "inner")
-                    .select(*SERIES_KEYS, "request_id",
-                            F.pmod(F.xxhash64("request_id"), F.col("_buckets")).cast("int")
-                             .alias("_bucket"),
-                            F.dayofyear("target_date").alias("target_doy"),
-                            weekday_monday0("target_date").alias("target_weekday")))
-    group = [*SERIES_KEYS, "_bucket"]
+    asked = np.tile(days[DAY].to_numpy(), (2, 1))
+    promo = np.repeat([1, 0], len(days))
+    pred = forest_predict(history[[*DAY, "is_promo"]].to_numpy(), history["sales"].to_numpy(dtype=float),
+                          np.column_stack([asked, promo]), trees=TREES, seed=SEED)
+    return days.assign(with_promo=pred[:len(days)], without_promo=pred[len(days):])
+
+
+def score_requests(train: DataFrame, requests: DataFrame) -> DataFrame:
+    """The eligible requests with their predictions with and without promotion.
+
+    Each series fits one forest and answers each different day once, however many
+    requests ask for it.
+    """
+    eligible = requests.where(F.col("history_rows") >= MIN_ROWS).withColumns(
+        {"day_of_year": F.dayofyear("target_date"), "weekday": weekday_monday0("target_date")})
+    days = eligible.select(*SERIES_KEYS, *DAY).distinct()
     # The groups are small in bytes but costly in CPU, so both sides are
     # hash-partitioned to an explicit task count (adaptive execution would
     # otherwise merge them into a few partitions by size).
     tasks = max(4 * train.sparkSession.sparkContext.defaultParallelism, 1)
-    hist = hist.repartition(tasks, *group)
-    reqs = reqs.repartition(tasks, *group)
-    return hist.groupBy(*group).cogroup(reqs.groupBy(*group)).applyInPandas(
-        _fit_and_score, PREDICTION_SCHEMA)
+    scored = (train.repartition(tasks, *SERIES_KEYS).groupBy(*SERIES_KEYS)
+              .cogroup(days.repartition(tasks, *SERIES_KEYS).groupBy(*SERIES_KEYS))
+              .applyInPandas(_fit_and_score, PREDICTION_SCHEMA))
+    return eligible.join(scored, [*SERIES_KEYS, *DAY]).drop(*DAY)
 
 
 def _requests_and_training(spark: SparkSession, data_dir: str):
-    train = training_rows(load_current_history(spark, data_dir))
+    """The requests with their history rows, and the training rows of the series asked about."""
+    requests = read_table(spark, data_dir, "whatif_requests")
+    asked = requests.select(*SERIES_KEYS).distinct()
+    raw = read_table(spark, data_dir, "daily_sales").join(asked, SERIES_KEYS, "left_semi")
+    train = training_rows(current_history(raw))
+    return train, with_history_rows(requests, train)
+
+
+def _scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All requests, and those with predictions; the training rows are stored once for both."""
+    checkpoint_root(spark)
+    train, _ = _requests_and_training(spark, data_dir)
+    train = train.checkpoint(eager=True)
     requests = with_history_rows(read_table(spark, data_dir, "whatif_requests"), train)
-    return train, requests
+    return requests, score_requests(train, requests)
 
 
 def whatif_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,21 +110,15 @@ def whatif_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def what_if_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request answered by its series' forest (null when not enough history)."""
-    train, requests = _requests_and_training(spark, data_dir)
-    scored = score_requests(train, requests).select("request_id", "with_promo", "without_promo")
-    promo = F.coalesce(F.col("is_promo"), F.lit(False))
-    return (requests.join(scored, "request_id", "left")
-                    .select("request_id", "store_nbr", "family", "target_date", "is_promo",
-                            "history_rows",
-                            F.when(promo, F.col("with_promo")).otherwise(F.col("without_promo"))
-                             .alias("predicted_sales")))
+    requests, scored = _scored(spark, data_dir)
+    answered = scored.select("request_id", F.when(F.col("is_promo"), F.col("with_promo")).otherwise(F.col("without_promo"))
+                             .alias("predicted_sales"))
+    return requests.join(answered, "request_id", "left").select(
+        "request_id", "store_nbr", "family", "target_date", "is_promo", "history_rows", "predicted_sales")
 
 
 def whatif_promo_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For eligible requests: predictions with and without promotion, and the difference."""
-    train, requests = _requests_and_training(spark, data_dir)
-    scored = score_requests(train, requests).select("request_id", "with_promo", "without_promo")
-    return (requests.join(scored, "request_id", "inner")
-                    .select("request_id", "store_nbr", "family", "target_date", "with_promo",
-                            "without_promo",
-                            (F.col("with_promo") - F.col("without_promo")).alias("uplift")))
+    _, scored = _scored(spark, data_dir)
+    return scored.select("request_id", "store_nbr", "family", "target_date", "with_promo", "without_promo",
+                         (F.col("with_promo") - F.col("without_promo")).alias("uplift"))

@@ -8,7 +8,8 @@
 * The history table is a log of versions.  A merge appends only rows that
   are newer than the stored version of their (store, family, date), so
   applying the same load twice appends nothing, and the current history
-  (latest version per key) does not depend on the order of the loads.
+  (latest version per key) does not depend on the order of the loads.  It
+  is partitioned by month of sale, and a merge reads only the months it touches.
 * Quarantine and report tables are plain appends.
 
 All paths come from the caller; nothing here removes files.
@@ -71,11 +72,12 @@ def published(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> D
     return read_latest_run(df.sparkSession, path, schema=df.schema).select(df.columns)
 
 
-def read_history_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored version log, or None when it does not exist yet."""
+def read_history_store(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame | None:
+    """The stored version log, or None when it does not exist yet; only the given months, if any."""
     if not path_exists(spark, path):
         return None
-    return spark.read.schema(HISTORY).parquet(path)
+    rows = spark.read.schema(T.StructType([*HISTORY.fields, T.StructField("month", T.StringType())])).parquet(path)
+    return (rows if months is None else rows.where(F.col("month").isin(months))).drop("month")
 
 
 def merge_history(spark: SparkSession, new_rows: DataFrame, path: str) -> int:
@@ -83,22 +85,23 @@ def merge_history(spark: SparkSession, new_rows: DataFrame, path: str) -> int:
 
     Only the latest version of each key among ``new_rows`` is considered, and
     it is appended only when it beats the stored current version (later
-    ``ingested_at``, then larger ``id``).  Returns the number of rows appended.
+    ``ingested_at``, then larger ``id``).  Only the months that the new rows fall
+    into are read.  Returns the number of rows appended.
     """
-    candidates = latest_versions(new_rows.select(*[f.name for f in HISTORY.fields]))
-    stored = read_history_store(spark, path)
+    candidates = latest_versions(new_rows.select(*HISTORY.names)).withColumn("month", F.date_format("date", "yyyy-MM")).checkpoint(eager=True)
+    months = [r["month"] for r in candidates.select("month").distinct().collect()]
+    stored = read_history_store(spark, path, months)
     if stored is not None:
         current = latest_versions(stored).select(
             *HISTORY_KEYS, F.struct("ingested_at", "id").alias("_stored"))
+        # Materialise the rows to append before writing: the same folder is read here.
         candidates = (candidates.join(current, HISTORY_KEYS, "left")
                       .where(F.col("_stored").isNull()
                              | (F.struct("ingested_at", "id") > F.col("_stored")))
-                      .drop("_stored"))
-    # Materialise the rows to append before writing: the same folder is read above.
-    staged = candidates.checkpoint(eager=True)
-    n = staged.count()
+                      .drop("_stored").checkpoint(eager=True))
+    n = candidates.count()
     if n:
-        staged.write.mode("append").parquet(path)
+        candidates.repartition("month").write.mode("append").partitionBy("month").parquet(path)
     return n
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.models.demand_model import fit_linear
 from shelfcast.models.series_forest import forest_predict
 from shelfcast.plans import forecast, whatif
 from shelfcast.schemas import WHATIF_REQUEST
@@ -51,6 +52,26 @@ def test_linear_forecast_matches_least_squares(spark, sf_small):
         assert have == pytest.approx(want, rel=1e-6, abs=1e-6)
 
 
+def test_an_unseen_family_is_predicted_at_the_average_level(spark):
+    # Sales made up for the test: three families whose levels differ by 100.
+    rows = [(f, d, d % 7 + 1, 1, 0, level + d) for f, level in (("A", 300.0), ("B", 400.0), ("C", 500.0)) for d in range(1, 30)]
+    columns = "family string, day_of_year int, day_of_week int, month int, onpromotion int, sales double"
+    model = fit_linear(spark.createDataFrame(rows, columns))
+    asked = spark.createDataFrame([(f, 16, 3, 1, 0, 0.0) for f in ("A", "C", "new", None)], columns)
+    got = {r["family"]: r["predicted_sales"] for r in model.transform(asked).collect()}
+    assert got == pytest.approx({"A": 316, "C": 516, "new": 416, None: 416})
+
+
+def test_every_store_gets_its_own_forecast_with_the_store_as_a_feature(spark, sf_small):
+    got = forecast.forecast_by_store_feature(spark, sf_small).collect()
+    keys = {(r["store_nbr"], r["family"], r["forecast_date"]) for r in got}
+    assert len(keys) == len(got) == len({k[0] for k in keys}) * len({k[1] for k in keys}) * 7
+    values = {}
+    for r in got:
+        values.setdefault((r["family"], r["forecast_date"]), set()).add(r["predicted_sales"])
+    assert any(len(v) > 1 for v in values.values())
+
+
 def test_backtest_rows_and_finite_errors(spark, sf_small):
     out = {r["model"]: r for r in forecast.backtest_rmse(spark, sf_small).collect()}
     assert set(out) == {"forest", "linear"}
@@ -144,8 +165,7 @@ def test_what_if_same_under_any_partitioning(spark, sf_small):
     requests = whatif.with_history_rows(read_table(spark, sf_small, "whatif_requests"), train)
     a = {r["request_id"]: r["with_promo"] for r in whatif.score_requests(train, requests).collect()}
     b = {r["request_id"]: r["with_promo"] for r in
-         whatif.score_requests(train.repartition(7), requests.repartition(3),
-                               requests_per_task=1).collect()}
+         whatif.score_requests(train.repartition(7), requests.repartition(3)).collect()}
     assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], rel=1e-12) for k in a)
 
 

@@ -84,6 +84,32 @@ def test_merge_is_idempotent_and_order_free(spark):
     assert (1, "dairy") in by_key and (1, "DAIRY ") in by_key
 
 
+def test_a_merge_reads_only_the_months_it_touches(spark):
+    path = _scratch() + "/h"
+    days = [(i, f"2017-{m:02d}-05", 1, "DAIRY", 1.0, 0, T0) for i, m in enumerate(range(1, 9))]
+    store.merge_history(spark, valid_history(_raw(spark, days)), path)
+    other_months = f"{path}/month=2017-01"
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = fs_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    part = next(s.getPath() for s in fs.listStatus(fs_path(other_months)) if s.getPath().getName().endswith(".parquet"))
+    with open(part.toUri().getPath(), "wb") as damaged:  # a read of this month would fail
+        damaged.write(b"damaged for the test")
+    fs.delete(fs_path(f"{other_months}/.{part.getName()}.crc"), False)
+    late = valid_history(_raw(spark, [(99, "2017-08-05", 1, "DAIRY", 2.0, 0, T0 + dt.timedelta(days=1))]))
+    assert store.merge_history(spark, late, path) == 1
+    assert store.merge_history(spark, late, path) == 0
+
+
+def test_the_quality_report_is_stored_with_its_time_and_can_fail_the_load(spark, tmp_path):
+    _raw(spark, RAW_ROWS).write.parquet(str(tmp_path / "daily_sales.parquet"))
+    path = str(tmp_path / "report")
+    report = history.history_quality_report(spark, str(tmp_path), path)
+    assert report.columns == ["check", "rows"] and report.count() == 9
+    assert spark.read.parquet(path).where("loaded_at IS NOT NULL").count() == 9
+    with pytest.raises(ValueError, match="4 of 11"):
+        history.history_quality_report(spark, str(tmp_path), path, max_bad_share=0.3)
+
+
 def test_quality_report_counts(spark):
     rows = {r["check"]: r["rows"] for r in history.quality_counts(_raw(spark, RAW_ROWS)).collect()}
     assert rows == {"bad_date": 2, "null_store": 1, "null_family": 1, "null_sales": 1,
