@@ -171,3 +171,10 @@ based AS (
 SELECT *, (sales - baseline) / baseline AS change,
        CASE WHEN sales > baseline THEN 'SPIKE' ELSE 'DROP' END AS anomaly
 FROM based WHERE baseline > 10 AND abs((sales - baseline) / baseline) > 0.30"""
+
+# Every row of the raw table; text that is no real date becomes null.
+CSV_HISTORY_SQL = """
+SELECT id, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS date,
+       store_nbr, family, sales, onpromotion, ingested_at
+FROM daily_sales"""

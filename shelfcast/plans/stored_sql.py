@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the jobs over stored forecast and alert documents."""
 
+from shelfcast.plans.feed_sql import SURGE_ALERTS_SQL
 from shelfcast.plans.forecast_sql import ALL_STORE_FEATURES_CTE
 from shelfcast.plans.history_sql import CURRENT_HISTORY_CTE
 
@@ -188,3 +189,14 @@ SELECT alert_type, count(*) AS alerts, count(actual + base) AS judged,
                       WHEN base > 10 AND (actual - base) / base > 0.30 THEN 'SPIKE'
                       WHEN base > 10 AND (actual - base) / base < -0.30 THEN 'DROP' END THEN 1 END) AS came_true
 FROM measured GROUP BY alert_type"""
+
+PUBLISHED_STREAM_ALERTS_SQL = f"""WITH new_alerts AS (
+    SELECT product_id, store_id, strftime(alert_date AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS alert_date,
+           alert_type, message, severity
+    FROM ({SURGE_ALERTS_SQL}))
+SELECT * FROM new_alerts
+UNION ALL
+SELECT product_id, store_id, alert_date, alert_type, message, severity FROM alert_docs d
+WHERE alert_type = 'REALTIME_SPIKE' AND NOT EXISTS (
+    SELECT 1 FROM new_alerts n WHERE n.product_id IS NOT DISTINCT FROM d.product_id
+        AND n.store_id IS NOT DISTINCT FROM d.store_id AND n.alert_date IS NOT DISTINCT FROM d.alert_date)"""

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from shelfcast.schemas import POS_LINE
-from shelfcast.streaming import surge
+from shelfcast.streaming import arrival_batches, surge
 
 UTC = dt.timezone.utc
 
@@ -147,3 +147,66 @@ def test_threshold_comes_from_the_configuration(spark, tmp_path):
     strict = dataclasses.replace(config, threshold=65)
     assert surge.alerts_for(spark, config).count() == 2
     assert surge.alerts_for(spark, strict).count() == 0
+
+
+def _damage(folder):
+    """Make every data file below a folder unreadable, so that a later read of it fails."""
+    for path in folder.rglob("*.parquet"):
+        path.write_bytes(b"damaged for the test")
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+
+
+def test_current_totals_start_from_the_last_compaction(spark, tmp_path):
+    source, sink = str(tmp_path / "source"), tmp_path / "sink"
+    config = surge.StreamConfig(source=source, sink=str(sink), checkpoint=str(tmp_path / "checkpoint"), files_per_trigger=1,
+                                state_partitions=2, compact_every=2)
+    _write_batches(spark, source, BATCHES)
+    surge.run_until_idle(spark, config)
+    expected = sorted(map(str, surge.latest_totals(spark, str(sink), upto=None).collect()))
+    assert len(list((sink / "_current").iterdir())) == 2
+    for trigger in range(4):
+        _damage(sink / f"batch_id={trigger}")
+    assert sorted(map(str, surge.latest_totals(spark, str(sink)).collect())) == expected
+    assert _totals_by_end(surge.latest_totals(spark, str(sink))) == {"08:00:30": 165, "08:01:00": 165}
+
+
+def test_each_arrival_batch_has_its_own_watermark(spark, tmp_path):
+    """However the batches are dealt to triggers, also after a restart and a lost commit."""
+    lines = [(b, v) for b, batch in enumerate(BATCHES * 2) for v in batch]
+    feed = spark.createDataFrame([(i, b, dt.datetime(2024, 1, 15, 9, tzinfo=UTC), v) for i, (b, v) in enumerate(lines)], POS_LINE)
+    expected = sorted(map(str, surge.watermarked_totals(feed).collect()))
+    for files in (2, 20):
+        root = tmp_path / str(files)
+        config = surge.StreamConfig(source=str(root / "source"), sink=str(root / "sink"), checkpoint=str(root / "checkpoint"),
+                                    files_per_trigger=files)
+        _write_batches(spark, config.source, BATCHES)
+        arrival_batches.run_until_idle(spark, config)
+        last = max((root / "checkpoint" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+        last.unlink()
+        last.with_name(f".{last.name}.crc").unlink()
+        _write_batches(spark, config.source, BATCHES, first_id=len(BATCHES))
+        arrival_batches.run_until_idle(spark, config)
+        assert sorted(map(str, arrival_batches.counted_totals(spark, config.sink).collect())) == expected
+        closed = surge.closed_window_totals(feed)
+        assert sorted(map(str, arrival_batches.closed_totals(spark, config.sink).collect())) == sorted(map(str, closed.collect()))
+
+
+def test_stream_alerts_replace_documents_by_product_store_and_time(spark, tmp_path):
+    from shelfcast.plans import alert_collection
+    from shelfcast.schemas import ALERT_DOC, STREAM_ALERT
+
+    end = "2024-01-15 08:01:00"
+    # Documents made up for the test: a stream alert stored twice, one without ids, one of another time, a batch alert.
+    docs = [("a", None, None, "P1", "S1", end, "REALTIME_SPIKE", "old", "CRITICAL"), ("b", None, None, "P1", "S1", end, "REALTIME_SPIKE", "old", "CRITICAL"),
+            ("c", None, None, None, None, end, "REALTIME_SPIKE", "old", None), ("d", None, None, "P2", "S1", end, "REALTIME_SPIKE", "kept", "CRITICAL"),
+            ("e", None, None, "P2", "S1", end, "REALTIME_SPIKE", "kept", "CRITICAL"), ("f", "DAIRY", 1, None, None, "2024-01-15", "DROP", "batch", None)]
+    path = str(tmp_path / "alerts")
+    alert_collection.start_collection(spark.createDataFrame(docs, ALERT_DOC), path)
+    at = dt.datetime(2024, 1, 15, 8, 1, tzinfo=UTC)
+    alerts = spark.createDataFrame([(p, s, at, "REALTIME_SPIKE", "new", "CRITICAL", 60) for p, s in (("P1", "S1"), (None, None), ("P3", None))], STREAM_ALERT)
+    expected = sorted(str((p, s, end, m)) for p, s, m in [("P1", "S1", "new"), (None, None, "new"), ("P3", None, "new"), ("P2", "S1", "kept"), ("P2", "S1", "kept")])
+    for _ in range(2):
+        stored = alert_collection.publish_stream_alerts(spark, alerts, path)
+        assert sorted(str((r.product_id, r.store_id, r.alert_date, r.message)) for r in stored.collect()) == expected
+    assert spark.read.parquet(path).count() == len(docs) + 3
+    assert spark.read.parquet(path).where("alert_type = 'DROP'").count() == 1
