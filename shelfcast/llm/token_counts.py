@@ -2,9 +2,12 @@
 
 Byte-level BPE never merges across pre-tokens, and a run of white space always
 starts a new one.  So a text has as many tokens as its stretches of "white
-space, then other characters" have pieces.  Each distinct stretch of the corpus
-is encoded once, next to the frequencies with which documents hold it, and the
-piece counts are summed by document.
+space, then other characters" have pieces.
+
+Documents are taken in blocks.  A block stores which of its documents hold which
+stretch, and sends its distinct stretches out, dealt by hash.  Where they meet
+those of other blocks, each distinct stretch of the corpus is encoded once.  Its
+number of pieces goes back to the blocks, which add up their documents' tokens.
 """
 
 from __future__ import annotations
@@ -12,30 +15,27 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from pathlib import Path
-from struct import Struct
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import read_table
+from shelfcast.llm.common import read_table, stored
 
 TOKEN_LIMIT = 1024
-#: Most documents in a block, and most occurrences in one entry: both are stored in two bytes.
-BLOCK_DOCS = MOST_TIMES = (1 << 16) - 1
-#: A stretch that so many documents of a block hold is common; its blocks go to different tasks.
-COMMON_DOCS = 256
-#: Entries that are summed at a time.
-ENTRIES = 1 << 21
-
-FREQUENCIES = "stretch string, block long, entries binary, doc_ids array<long>, sizes array<long>"
+#: Most bytes of text in a block, unless a single text has more, and most documents: their places take two bytes.
+BLOCK_BYTES, BLOCK_DOCS = 1 << 23, 1 << 16
 
+#: Rows with a bucket hold a block's stretches of that bucket.  One row without holds the documents: for each
+#: stretch, in the order of the buckets, how many hold it, and for each of those its place and number of times.
+BLOCKS = "block long, bucket int, stretches array<string>, doc_ids array<long>, sizes array<long>, held binary, places binary, times binary"
 
 #: White space as Unicode defines it: Python's class without the four separator controls.
 _STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -56,89 +56,78 @@ def _special_strings(tokenizer) -> re.Pattern | None:
     return re.compile(f"({'|'.join(sorted(names, key=len, reverse=True))})") if names else None
 
 
-def _frequencies(tokenizer_json: str):
-    def block_rows(block: int, ids: list, texts: list, special) -> pa.RecordBatch:
-        entries: dict[str, bytearray] = defaultdict(bytearray)
-        pack = Struct("<HH").pack
-        for i, text in enumerate(texts):
-            for stretch, n in Counter(_stretches(text or "", special)).items():
-                while n > MOST_TIMES:
-                    entries[stretch] += pack(i, MOST_TIMES)
-                    n -= MOST_TIMES
-                entries[stretch] += pack(i, n)
-        n = len(entries)
-        sizes = [len((t or "").encode()) for t in texts]
-        longs = pa.list_(pa.int64())
+def _blocks(tokenizer_json: str, buckets: int):
+    def block_rows(block: int, ids: pa.Array, texts: list[str], sizes: np.ndarray, special) -> pa.RecordBatch:
+        each = [_stretches(t, special) for t in texts]
+        coded = pa.array(chain.from_iterable(each), pa.string()).dictionary_encode()
+        bucket = (pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False)) % buckets).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        place = np.repeat(np.arange(len(each)), [len(x) for x in each])
+        pairs, times = np.unique(rank[coded.indices.to_numpy()] << 16 | place, return_counts=True)
+        held = np.bincount(pairs >> 16, minlength=len(order))
+        filled, starts = np.unique(bucket[order], return_index=True)
+        n, longs = len(filled), pa.list_(pa.int64())
+        lists = pa.ListArray.from_arrays(pa.array([*starts, len(order)], pa.int32()), coded.dictionary.take(pa.array(order)))
+        packed = [x.astype(kind).tobytes() for x, kind in ((held, "<u4"), (pairs & 0xFFFF, "<u2"), (times, "<u4"))]
         return pa.RecordBatch.from_arrays(
-            [pa.array([*entries, None], pa.string()), pa.array(np.full(n + 1, block)),
-             pa.array([*map(bytes, entries.values()), None], pa.binary()),
-             pa.concat_arrays([pa.nulls(n, longs), pa.array([ids], longs)]),
-             pa.concat_arrays([pa.nulls(n, longs), pa.array([sizes], longs)])],
-            ["stretch", "block", "entries", "doc_ids", "sizes"])
+            [pa.array(np.full(n + 1, block)), pa.array([*filled.tolist(), None], pa.int32()),
+             pa.concat_arrays([lists, pa.nulls(1, lists.type)]),
+             pa.concat_arrays([pa.nulls(n, longs), pa.array([ids.to_pylist()], longs)]),
+             pa.concat_arrays([pa.nulls(n, longs), pa.array([sizes], longs)]),
+             *(pa.array([None] * n + [x], pa.binary()) for x in packed)],
+            ["block", "bucket", "stretches", "doc_ids", "sizes", "held", "places", "times"])
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
         special = _special_strings(Tokenizer.from_str(tokenizer_json))
-        block = TaskContext.get().partitionId() << 20
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_DOCS):
-                part = batch.slice(start, BLOCK_DOCS)
-                yield block_rows(block, part["doc_id"].to_pylist(), part["text"].to_pylist(), special)
-                block += 1
+            sizes = pc.fill_null(pc.binary_length(batch["text"].cast(pa.binary())), 0).to_numpy().astype(np.int64)
+            start = 0
+            while start < batch.num_rows:
+                fit = int(np.searchsorted(np.cumsum(sizes[start:start + BLOCK_DOCS]), BLOCK_BYTES, "right"))
+                part = slice(start, start + max(fit, 1))
+                texts = [t or "" for t in batch["text"][part].to_pylist()]
+                yield block_rows(block, batch["doc_id"][part], texts, sizes[part], special)
+                start, block = part.stop, block + 1
     return rows
 
 
-def _summed(docs: list[np.ndarray], tokens: list[np.ndarray]) -> pa.RecordBatch:
-    doc, at = np.unique(np.concatenate(docs), return_inverse=True)
-    total = np.zeros(len(doc), np.int64)
-    np.add.at(total, at, np.concatenate(tokens))
-    unknown = pa.nulls(len(doc), pa.int64())
-    return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(total), unknown, unknown], ["doc", "n", "doc_id", "size"])
-
-
-def _listed(block: int, doc_ids: pa.Array, sizes: pa.Array) -> pa.RecordBatch:
-    """The documents of a block, so that those without tokens are counted too."""
-    at = np.arange(len(doc_ids)) + (block << 16)
-    return pa.RecordBatch.from_arrays([pa.array(at), pa.array(np.zeros(len(at), np.int64)), doc_ids, sizes], ["doc", "n", "doc_id", "size"])
-
-
-def _tokens_by_document(tokenizer_json: str):
+def _pieces(tokenizer_json: str):
+    """The number of pieces of each stretch, in lists as they came.  Rows are sorted by bucket."""
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         tokenizer = Tokenizer.from_str(tokenizer_json)
         special = _special_strings(tokenizer)
-
-        def pieces(stretches: list[str]) -> np.ndarray:
-            known = [bool(special and s[:1] == "\0" and special.fullmatch(s[1:])) for s in stretches]
-            encoded = tokenizer.encode_batch_fast(["" if k else s for s, k in zip(stretches, known)], add_special_tokens=False)
-            return np.array([1 if k else len(e) for e, k in zip(encoded, known)], np.int64)
-
-        docs: list[np.ndarray] = []
-        tokens: list[np.ndarray] = []
+        current, known = None, {}
         for batch in batches:
-            lists = batch.filter(pc.is_null(batch["stretch"]))
-            for block, ids, sizes in zip(lists["block"].to_pylist(), lists["doc_ids"], lists["sizes"]):
-                yield _listed(block, ids.values, sizes.values)
-            batch = batch.filter(pc.is_valid(batch["stretch"]))
-            if not batch.num_rows:
-                continue
-            coded = batch["stretch"].dictionary_encode()
-            each = pieces(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-            held = np.frombuffer(b"".join(batch["entries"].to_pylist()), "<u2").reshape(-1, 2)
-            lengths = pc.binary_length(batch["entries"]).to_numpy() // 4
-            docs.append((np.repeat(batch["block"].to_numpy(), lengths) << 16) + held[:, 0])
-            tokens.append(np.repeat(each, lengths) * held[:, 1])
-            if sum(map(len, docs)) > ENTRIES:
-                yield _summed(docs, tokens)
-                docs, tokens = [], []
-        if docs:
-            yield _summed(docs, tokens)
+            counts = []
+            for bucket, stretches in zip(batch["bucket"].to_pylist(), batch["stretches"].to_pylist()):
+                if bucket != current:
+                    current, known = bucket, {}
+                new = [s for s in stretches if s not in known]
+                alone = {s for s in new if special and s[:1] == "\0" and special.fullmatch(s[1:])}
+                coded = tokenizer.encode_batch_fast(["" if s in alone else s for s in new], add_special_tokens=False)
+                known.update((s, 1 if s in alone else len(e)) for s, e in zip(new, coded))
+                counts.append(np.array([known[s] for s in stretches], "<u4").tobytes())
+            yield pa.RecordBatch.from_arrays([batch["block"], batch["bucket"], pa.array(counts, pa.binary())], ["block", "bucket", "pieces"])
     return rows
 
 
+def _totals(pieces: pa.Table, documents: pa.Table) -> pa.Table:
+    """The documents of a block with their tokens."""
+    each = np.frombuffer(b"".join(pieces.sort_by("bucket")["pieces"].to_pylist()), "<u4")
+    ids, sizes = (documents[c].combine_chunks().flatten() for c in ("doc_ids", "sizes"))
+    held, places, times = (np.frombuffer(documents[c][0].as_py(), kind) for c, kind in (("held", "<u4"), ("places", "<u2"), ("times", "<u4")))
+    tokens = np.bincount(places, np.repeat(each, held).astype(float) * times, minlength=len(ids))
+    return pa.table({"doc_id": ids, "n_bytes": sizes, "n_tokens": tokens.astype(np.int64)})
+
+
 def token_counts(docs: DataFrame, tokenizer_json: str, limit: int = TOKEN_LIMIT) -> DataFrame:
     """Tokens of every text as the tokenizer's library gives them, without added begin or end tokens.
 
@@ -147,23 +136,23 @@ def token_counts(docs: DataFrame, tokenizer_json: str, limit: int = TOKEN_LIMIT)
     n_tokens and over_limit.  Null and empty texts have no bytes and no tokens.
     The tokenizer must be a byte-level one that adds no space before a text.
 
-    The frequencies are packed per block of documents, numbered by partition and
-    place.  So ``docs`` must come in the same order when a lost task is run
-    again, as files do; store anything else first.  Rows of a stretch meet in one
-    task, which encodes it once and hands its count to every document that holds
-    it.  Only common stretches are spread over tasks, by block, and encoded in
-    each.
+    Texts of any length are read whole; a text larger than a block is one of its own.
+    The blocks are stored before they are used, so that a task that runs again finds
+    the same documents in them.
     """
     split = json.loads(tokenizer_json)["pre_tokenizer"] or {}
     if split.get("type") != "ByteLevel" or split.get("add_prefix_space"):
         raise ValueError("token_counts needs a byte-level tokenizer that adds no prefix space")
-    packed = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-              .mapInArrow(_frequencies(tokenizer_json), FREQUENCIES))
-    spread = F.when(F.length("entries") < 4 * COMMON_DOCS, F.lit(0)).otherwise(F.col("block"))
-    return (packed.repartition("stretch", spread).sortWithinPartitions("stretch")
-            .mapInArrow(_tokens_by_document(tokenizer_json), "doc long, n long, doc_id long, size long").groupBy("doc")
-            .agg(F.sum("n").alias("n_tokens"), F.max("doc_id").alias("doc_id"), F.max("size").alias("n_bytes"))
-            .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
+    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+                    .mapInArrow(_blocks(tokenizer_json, buckets), BLOCKS), "token-blocks")
+    pieces = (blocks.where("bucket IS NOT NULL").select("block", "bucket", "stretches")
+              .repartition("bucket").sortWithinPartitions("bucket")
+              .mapInArrow(_pieces(tokenizer_json), "block long, bucket int, pieces binary"))
+    documents = blocks.where("bucket IS NULL").select(F.col("block").alias("of"), "doc_ids", "sizes", "held", "places", "times")
+    return (pieces.groupBy("block").cogroup(documents.groupBy("of"))
+            .applyInArrow(_totals, "doc_id long, n_bytes long, n_tokens long")
+            .withColumn("over_limit", F.col("n_tokens") > limit))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
