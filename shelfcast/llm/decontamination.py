@@ -3,11 +3,14 @@
 A spaced seed hashes some positions of a word window and ignores the others,
 so a passage is still found after single words were replaced.  Seeds of the
 benchmark are joined to those of the documents; around every hit the words of
-both are compared.  All steps are column expressions.
+both are compared.  Items too short for a seed are hashed whole.  All steps are
+column expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +22,10 @@ SPAN = 11
 WINDOW = 13
 #: Words of a window that must be equal.
 LEAST_EQUAL = 11
-#: Largest number of benchmark seeds that is sent to every task: about 100 MB.
-BROADCAST_SEEDS = 1_000_000
-
-
+#: Items with fewer words say too little to be looked for inside texts.
+LEAST_WORDS = 5
+#: Benchmark seeds that are sent to every task at a time, 24 bytes each.  More of them take more passes.
+SEEDS_AT_A_TIME = 1_000_000
 #: Windows that are cut out of a text together, so that no row holds a whole text.
 PIECE = 200
 
@@ -40,29 +43,24 @@ def _seeds(hashes: str, at: Column) -> Column:
 def _equal_words() -> Column:
     """Most equal words in a window that holds the hit: the windows start up to two words before it."""
     room = WINDOW - SPAN
-    equal = [F.coalesce((F.get("piece", F.col("at") + room + i) == F.get("item", F.col("item_at") + i)).cast("int"), F.lit(0))
+    equal = [F.coalesce((F.get("around", F.lit(room + i)) == F.get("item", F.col("item_at") + i)).cast("int"), F.lit(0))
              for i in range(-room, WINDOW)]
     return F.greatest(*(sum(equal[i + 1:i + WINDOW], equal[i]) for i in range(room + 1)))
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that hold passages of benchmark items, word for word or with some words replaced.
+def _hits(windows: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Windows and seeds with equal hashes, found in as many passes as the seeds need."""
+    passes = -(-seeds.count() // SEEDS_AT_A_TIME)
+    parts = [windows.join(F.broadcast(seeds.where(F.pmod("seed", F.lit(passes)) == i)), "seed") for i in range(max(passes, 1))]
+    return reduce(DataFrame.unionAll, parts)
 
-    ``docs`` needs doc_id and text, ``benchmark`` item_id and text.  Case is
-    ignored and words are compared by 64-bit hash.  An overlap counts if 11 of
-    13 consecutive words are equal; of items with 11 or 12 words, all but two.
-    Shorter items, like null and empty texts, match nothing.  Returns a row for
-    each document and item: doc_id, text_key (hash of the text), item_id,
-    equal_words (in the best window) and overlaps (places of the item in the
-    document).
-    """
-    items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("item")).where(F.size("item") >= SPAN)
-    seeds = (items.select("*", F.explode(F.sequence(F.lit(0), F.size("item") - SPAN)).alias("item_at"))
-             .select("*", F.explode(_seeds("item", F.col("item_at"))).alias("seed")))
-    if seeds.count() <= BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
+
+def _long_overlaps(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Overlaps of at least ``LEAST_EQUAL`` words in a window with items of at least one window."""
+    items = items.where(F.size("item") >= WINDOW)
+    seeds = (items.select("item_key", "item", F.explode(F.sequence(F.lit(0), F.size("item") - SPAN)).alias("item_at"))
+             .select("item_key", "item_at", F.explode(_seeds("item", F.col("item_at"))).alias("seed")).distinct())
     room = WINDOW - SPAN
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _word_hashes(F.col("text")).alias("hashes"))
     padded = texts.select("doc_id", "text_key", F.size("hashes").alias("n"),
                           F.concat(F.array_repeat(F.lit(0).cast("bigint"), room), "hashes").alias("padded"))
     starts = F.when(F.col("n") >= SPAN, F.sequence(F.lit(0), F.col("n") - SPAN, F.lit(PIECE)))
@@ -71,12 +69,41 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             "doc_id", "text_key", "part.*", F.least(F.lit(PIECE - 1), F.col("n") - SPAN - F.col("part.start")).alias("last"))
     windows = (pieces.select("*", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("at"))
                .select("*", F.explode(_seeds("piece", F.col("at") + room)).alias("seed")))
-    checked = windows.join(seeds, "seed").select(
-        "doc_id", "text_key", "item_id", (F.col("start") + F.col("at") - F.col("item_at")).alias("shift"),
-        _equal_words().alias("equal_words"), F.least(F.lit(WINDOW), F.size("item")).alias("size"))
-    return (checked.groupBy("doc_id", "text_key", "item_id", "shift", "size").agg(F.max("equal_words").alias("equal_words"))
-            .where(F.col("equal_words") >= F.col("size") - (WINDOW - LEAST_EQUAL))
-            .groupBy("doc_id", "text_key", "item_id").agg(F.max("equal_words").alias("equal_words"), F.count("*").alias("overlaps")))
+    hits = _hits(windows, seeds).select("doc_id", "text_key", "item_key", "item_at", (F.col("start") + F.col("at") - F.col("item_at")).alias("shift"),
+                                        F.slice("piece", F.col("at") + 1, room + WINDOW).alias("around"))
+    checked = hits.join(items, "item_key").select("doc_id", "text_key", "item_id", "shift", _equal_words().alias("equal_words"))
+    return (checked.groupBy("doc_id", "text_key", "item_id", "shift").agg(F.max("equal_words").alias("equal_words"))
+            .where(F.col("equal_words") >= LEAST_EQUAL))
+
+
+def _short_overlaps(texts: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """Places that hold items of ``size`` words word for word; of the shortest, only texts that are nothing else."""
+    items = items.where(F.size("item") == size)
+    n = F.size("hashes")
+    starts = F.when(n >= size if size >= LEAST_WORDS else n == size, F.sequence(F.lit(0), n - size))
+    windows = texts.select("doc_id", "text_key", F.posexplode(
+        F.transform(starts, lambda s: F.xxhash64(F.slice("hashes", s + 1, size)))).alias("shift", "seed"))
+    hits = _hits(windows, items.select("item_key", F.col("item_key").alias("seed")).distinct())
+    return hits.join(items, "item_key").select("doc_id", "text_key", "item_id", "shift", F.lit(size).alias("equal_words"))
+
+
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Documents that hold passages of benchmark items, word for word or with some words replaced.
+
+    ``docs`` needs doc_id and text, ``benchmark`` item_id and text.  Case is
+    ignored and words are compared by 64-bit hash.  An overlap counts if 11 of
+    13 consecutive words are equal.  Items with fewer than 13 words must occur word
+    for word; of those with fewer than 5, only texts count that are nothing else.
+    Null and empty texts match nothing, and texts of any length are searched whole.
+    Returns a row for each document and item: doc_id, text_key (hash of the text),
+    item_id, equal_words (in the best window) and overlaps (places of the item in
+    the document).
+    """
+    items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("item")).withColumn("item_key", F.xxhash64("item"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _word_hashes(F.col("text")).alias("hashes"))
+    short = items.select(F.size("item").alias("size")).where(F.col("size").between(1, WINDOW - 1)).distinct().collect()
+    found = reduce(DataFrame.unionAll, [_short_overlaps(texts, items, r["size"]) for r in short], _long_overlaps(texts, items))
+    return found.groupBy("doc_id", "text_key", "item_id").agg(F.max("equal_words").alias("equal_words"), F.count("*").alias("overlaps"))
 
 
 def without_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

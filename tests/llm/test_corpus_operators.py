@@ -143,6 +143,38 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, docs):
     assert decontamination.without_overlaps(everything, benchmark).count() == len(ROWS) + 1
 
 
+def longest_match(text, item):
+    """Most equal words of a window at any place, as the operator defines overlaps; 0 for none."""
+    a, b = WORD.findall((text or "").lower()), WORD.findall((item or "").lower())
+    if len(b) < decontamination.WINDOW:
+        places = [a] if len(b) < 5 else [a[i:i + len(b)] for i in range(len(a))]
+        return len(b) if b and b in places else 0
+    best = 0
+    for shift in range(-len(b), len(a)):
+        equal = [0 <= shift + i < len(a) and a[shift + i] == w for i, w in enumerate(b)]
+        best = max([best, *(sum(equal[i:i + 13]) for i in range(len(b)))])
+    return best if best >= 11 else 0
+
+
+@pytest.mark.parametrize("seeds", [decontamination.SEEDS_AT_A_TIME, 40])
+def test_overlaps_match_brute_force(spark, docs, monkeypatch, seeds):
+    """Items of every length, whole and with words replaced, in one pass and in several."""
+    monkeypatch.setattr(decontamination, "SEEDS_AT_A_TIME", seeds)
+    items = [(n, passage(1000 + 50 * n, n)) for n in (1, 2, 4, 5, 8, 11, 12, 13, 14, 20, 40)] + [(50, None), (51, ""), (8, passage(10, 20))]
+    texts = {1000: " ".join(t for _, t in items[:11]), 1001: items[1][1]}
+    for n, t in items[:11]:
+        for gap in (1, 2, 3):
+            w = t.split()
+            w[::max(1, len(w) // gap)] = ["replaced"] * len(w[::max(1, len(w) // gap)])
+            texts[10 * n + gap + 2000] = "before it " + " ".join(w) + " after it"
+    everything = docs.select("doc_id", "text").unionAll(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    got = {(r.doc_id, r.text_key, r.item_id): r.equal_words for r in decontamination.benchmark_overlaps(
+        everything, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    expected = {(i, n): longest_match(t, item) for i, t in [*ROWS, *texts.items()] for n, item in items if longest_match(t, item)}
+    assert {(i, n) for i, _, n in got} == set(expected) and (1000, 8) in expected and (1001, 2) in expected
+    assert all(expected[i, n] <= words for (i, _, n), words in got.items() if n != 8)
+
+
 def test_mix_reaches_its_targets(spark):
     docs = spark.createDataFrame([(i, passage(i, 1 + i % 40), s) for i in range(600) for s in ("a", "b", "c", None)], "doc_id long, text string, source string")
     rows = source_mix.mix_sources(docs, source_mix.F.size(source_mix.words(docs.text)), source_mix.quality_weight(docs.text)).collect()
