@@ -83,13 +83,13 @@ def _anchors(method: Method):
         for batch in batches:
             each = [anchored_windows(method.units(t.as_py() or b""), method.window, method.anchor).anchors for t in batch["text"]]
             anchors = np.concatenate(each or [np.zeros(0, np.int64)])
-            ids = np.repeat(batch["id"].to_numpy(), [len(a) for a in each])
+            ids = np.repeat(batch["key"].to_numpy(), [len(a) for a in each])
             _, first, at, n = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
             again = n[at] > 1
             # One row of each anchor goes to the anchor's task; others of this batch are known to be repeated and may go anywhere.
             task = np.where(again, anchors * 31 + np.arange(len(anchors)), anchors)
             task[first] = anchors[first]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (task, anchors, ids, again)], ["task", "anchor", "id", "again"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (task, anchors, ids, again)], ["task", "anchor", "key", "again"])
     return rows
 
 
@@ -98,21 +98,36 @@ def _repeated_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         task = table["task"].to_numpy()
         same = task[1:] == task[:-1]
         keep = np.r_[False, same] | np.r_[same, False] | table["again"].to_numpy(zero_copy_only=False)
-        yield from table.select(["id", "anchor"]).filter(pa.array(keep)).to_batches()
+        yield from table.select(["key", "anchor"]).filter(pa.array(keep)).to_batches()
 
 
 def _stretches(method: Method):
+    """The stretches around repeated anchors.
+
+    If an earlier text of the batch has the same stretch, all its windows occur
+    earlier.  Such a stretch goes on without content, to any task, so that a passage
+    which many texts share doesn't gather in the task of its anchor.
+    """
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
-            for doc, key, text, wanted in zip(*(batch[c].to_pylist() for c in ("id", "text_key", "text")), batch["anchors"]):
+            least: dict[bytes, int] = {}
+            for doc, key, text_key, text, wanted in zip(*(batch[c].to_pylist() for c in ("id", "key", "text_key", "text")), batch["anchors"]):
                 units = method.units(text or b"")
                 found = anchored_windows(units, method.window, method.anchor)
                 for i in np.flatnonzero(np.isin(found.anchors, wanted.values.to_numpy())):
                     start, count = int(found.starts[i]), int(found.counts[i])
-                    out.append((int(found.anchors[i]), doc, key, start, count, method.content(text, units, start, count)))
+                    content = method.content(text, units, start, count)
+                    least[content] = min(doc, least.get(content, LAST_ID))
+                    out.append((int(found.anchors[i]), doc, key, text_key, start, count, content))
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["anchor", "id", "text_key", "start", "count", "content"])
+                anchors, docs, keys, text_keys, starts, counts, contents = zip(*out)
+                contents = [c if least[c] == doc else None for c, doc in zip(contents, docs)]
+                anywhere = np.array(keys) * 31 + np.array(starts)
+                tasks = np.where([c is None for c in contents], anywhere, anchors)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (tasks, anchors, docs, keys, text_keys, starts, counts)] + [pa.array(contents, pa.binary())],
+                    ["task", "anchor", "id", "key", "text_key", "start", "count", "content"])
     return rows
 
 
@@ -141,9 +156,15 @@ def _repeated(method: Method, anchors: np.ndarray, contents: list[bytes], counts
 
 def _spans(method: Method):
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["anchor"]):
-            ids, keys, starts, counts = (table[c].to_numpy() for c in ("id", "text_key", "start", "count"))
-            repeated = _repeated(method, table["anchor"].to_numpy(), table["content"].to_pylist(), counts, ids, keys, starts)
+        for table in whole_groups(batches, ["task"]):
+            keys, text_keys, starts, counts = (table[c].to_numpy() for c in ("key", "text_key", "start", "count"))
+            settled = table["content"].is_null().to_numpy()
+            repeated = np.repeat(settled, counts)
+            if not settled.all():
+                rest = table.filter(pa.array(~settled))
+                repeated[np.repeat(~settled, counts)] = _repeated(
+                    method, rest["anchor"].to_numpy(), rest["content"].to_pylist(),
+                    *(rest[c].to_numpy() for c in ("count", "id", "text_key", "start")))
             row = np.repeat(np.arange(len(counts)), counts)
             at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
             ends = np.r_[row[1:] != row[:-1], True]
@@ -151,8 +172,8 @@ def _spans(method: Method):
             closes = repeated & (ends | np.r_[~repeated[1:], True])
             of = row[opens]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (ids[of], keys[of], starts[of] + at[opens], starts[of] + at[closes] + method.window)],
-                ["id", "text_key", "first", "end"])
+                [pa.array(x) for x in (keys[of], text_keys[of], starts[of] + at[opens], starts[of] + at[closes] + method.window)],
+                ["key", "text_key", "first", "end"])
     return rows
 
 
@@ -166,23 +187,24 @@ def with_repeated_spans(docs: DataFrame, method: Method) -> DataFrame:
     Texts are ordered by doc_id, null last.  Rows with the same id and text
     count as one text; different texts with the same id are on a par, neither
     is earlier.  ``spans`` is null where nothing repeats.  The exchange of texts
-    by id serves both joins.
+    by id, or by their hash where it is null, serves both joins.
     """
-    texts = docs.select(order_id(F.col("doc_id")).alias("id"), F.xxhash64("text").alias("text_key"),
-                        F.col("text").cast("binary").alias("text"))
-    anchors = (texts.select("id", "text").mapInArrow(_anchors(method), "task long, anchor long, id long, again boolean")
+    text_key = F.xxhash64("text")
+    texts = docs.select(order_id(F.col("doc_id")).alias("id"), F.coalesce(F.col("doc_id").cast("long"), text_key).alias("key"),
+                        text_key.alias("text_key"), F.col("text").cast("binary").alias("text"))
+    anchors = (texts.select("key", "text").mapInArrow(_anchors(method), "task long, anchor long, key long, again boolean")
                .repartition("task").sortWithinPartitions("task")
-               .mapInArrow(_repeated_anchors, "id long, anchor long"))
-    wanted = stored(anchors.groupBy("id").agg(F.collect_set("anchor").alias("anchors")), "anchors")
-    dealt = texts.repartition("id")
-    stretches = dealt.join(wanted, "id").select("id", "text_key", "text", "anchors").mapInArrow(
-        _stretches(method), "anchor long, id long, text_key long, start long, count long, content binary")
-    spans = (stretches.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(_spans(method), "id long, text_key long, first long, end long")
-             .groupBy("id").agg(F.collect_set(F.struct("text_key", "first", "end")).alias("spans")))
+               .mapInArrow(_repeated_anchors, "key long, anchor long"))
+    wanted = stored(anchors.groupBy("key").agg(F.collect_set("anchor").alias("anchors")), "anchors")
+    dealt = texts.repartition("key")
+    stretches = dealt.join(wanted, "key").select("id", "key", "text_key", "text", "anchors").mapInArrow(
+        _stretches(method), "task long, anchor long, id long, key long, text_key long, start long, count long, content binary")
+    spans = (stretches.repartition("task").sortWithinPartitions("task")
+             .mapInArrow(_spans(method), "key long, text_key long, first long, end long")
+             .groupBy("key").agg(F.collect_set(F.struct("text_key", "first", "end")).alias("spans")))
     own = F.filter("spans", lambda s: s["text_key"] == F.col("text_key"))
     doc_id = F.when(F.col("id") != LAST_ID, F.col("id")).cast(dict(docs.dtypes)["doc_id"])
-    return dealt.join(spans, "id", "left").select(doc_id.alias("doc_id"), "text_key", "text", own.alias("spans"))
+    return dealt.join(spans, "key", "left").select(doc_id.alias("doc_id"), "text_key", "text", own.alias("spans"))
 
 
 def removed_units(spans: pa.Scalar, size: int) -> np.ndarray:
