@@ -32,6 +32,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_by_text(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of ``docs`` with rows of doc_id and text_key (hash of the text); null ids are equal.
+
+    Only these columns are looked at, so ``docs`` may have any others.
+    """
+    same = F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id")) & (F.xxhash64("docs.text") == F.col("found.text_key"))
+    return docs.alias("docs").join(found.select("doc_id", "text_key").alias("found"), same, how)
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; null and blank texts have none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import read_table, words
+from shelfcast.llm.common import join_by_text, read_table, words
 
 #: Positions that count are 1.  In 13 words, one of the three seeds hits after any two replacements.
 SEEDS = ("11100101001", "10010001111", "10011110001")
@@ -108,8 +108,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage; all columns stay."""
-    found = benchmark_overlaps(docs, benchmark).select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left_anti")
+    return join_by_text(docs, benchmark_overlaps(docs, benchmark).select("doc_id", "text_key").distinct(), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def fit(texts: list[bytes], labels: np.ndarray, seed: int = 5) -> FactorisationM
     """Fit by Adam on the logistic loss; both classes weigh the same.  One class alone gives a constant score."""
     share = labels.mean() if len(labels) else 0.5
     width = WORD_BUCKETS + 9
-    if not 0 < share < 1:
+    if not len(labels) or not 0 < share < 1:
         return FactorisationMachine(8 * (share - 0.5), np.zeros(width), np.zeros((width, RANK)))
     x = np.stack([features(t) for t in texts])
     squares = x ** 2

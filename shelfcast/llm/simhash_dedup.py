@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import read_table, stored, whole_groups
+from shelfcast.llm.common import join_by_text, read_table, stored, whole_groups
 from shelfcast.llm.components import components
 
 SHINGLE_WORDS = 3
@@ -168,10 +168,10 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     found = near_duplicates(docs, shingle_words, radius)
     first = F.struct(F.col("doc_id").isNull().alias("n"), F.col("doc_id").alias("d"), F.col("text_key").alias("t"))
-    chosen = found.groupBy("root").agg(F.min(first).alias("of")).select(F.col("of.d").alias("_id"), F.col("of.t").alias("_key"))
+    chosen = found.groupBy("root").agg(F.min(first).alias("of")).select(F.col("of.d").alias("doc_id"), F.col("of.t").alias("text_key"))
     order = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
     number = "_row_of_equal_ones"
-    return (docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left_semi")
+    return (join_by_text(docs, chosen, "left_semi")
             .withColumn(number, F.row_number().over(order)).where(F.col(number) == 1).drop(number))
 
 

@@ -96,11 +96,16 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequenc
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of which the mix takes words, all columns, with ``taken``: the words, repeats counted."""
-    mix = mix_sources(docs, F.size(words(F.col("text"))), quality_weight(F.col("text"))).where("taken > 0")
-    taken = mix.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.max("taken").alias("_taken"))
-    joined = docs.join(taken, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")))
-    return joined.select(*(docs[c] for c in docs.columns if c != "taken"), F.col("_taken").alias("taken"))
+    """The documents of which the mix takes words, all columns, with ``taken``: the words, repeats counted.
+
+    Fully equal rows share what the mix takes of them in equal parts.
+    """
+    mix = mix_sources(docs, F.size(words(F.col("text"))), quality_weight(F.col("text")))
+    taken = mix.groupBy("doc_id", "text_key").agg(F.floor(F.avg("taken")).alias("taken")).where("taken > 0")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct(*(c for c in docs.columns if c != "taken")).alias("row"))
+    joined = rows.alias("docs").join(taken.alias("mix"), F.col("docs.doc_id").eqNullSafe(F.col("mix.doc_id"))
+                                     & (F.col("docs.text_key") == F.col("mix.text_key")))
+    return joined.select("docs.row.*", "mix.taken")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

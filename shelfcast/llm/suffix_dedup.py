@@ -159,15 +159,15 @@ def with_repeats_removed(docs: DataFrame) -> DataFrame:
     A character of which a part is cut is dropped whole, and so is a document
     that lost all its text.
     """
-    key = F.xxhash64("text")
-    kept = without_repeats(docs).dropDuplicates(["doc_id", "text_key"]).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "n_removed", "n_bytes",
-        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("_text"))
-    lean = docs.withColumn("_text_key", key).drop("text")
-    joined = lean.join(kept.where((F.col("n_removed") < F.col("n_bytes")) | (F.col("n_bytes") == 0)).drop("n_removed", "n_bytes"),
-                       lean["doc_id"].eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
-    values = {"text": F.col("_text"), "n_chars": F.length("_text").cast(dict(docs.dtypes).get("n_chars", "long"))}
-    return joined.select(*(values[c].alias(c) if c in values else lean[c] for c in docs.columns))
+    kept = (without_repeats(docs).dropDuplicates(["doc_id", "text_key"])
+            .where((F.col("n_removed") < F.col("n_bytes")) | (F.col("n_bytes") == 0))
+            .select("doc_id", "text_key", F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("text")))
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct(*others).alias("row")).alias("docs")
+    joined = rows.join(kept.alias("kept"), F.col("docs.doc_id").eqNullSafe(F.col("kept.doc_id"))
+                       & (F.col("docs.text_key") == F.col("kept.text_key")))
+    values = {"text": F.col("kept.text"), "n_chars": F.length("kept.text").cast(dict(docs.dtypes).get("n_chars", "long"))}
+    return joined.select(*(values.get(c, F.col("docs.row")[c]).alias(c) for c in docs.columns))
 
 
 def document_byte_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

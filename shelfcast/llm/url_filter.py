@@ -14,9 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import read_table
+from shelfcast.llm.common import read_table, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Second-level names under which country domains register owners, as in co.uk.
+SHARED_SUFFIX = r"^(ac|co|com|edu|gov|net|org)\.[a-z]{2}$"
 LEVELS = ("suffix", "domain", "host")
 #: A host is blocked when even the upper bound of its share of good pages is below this.
 LEAST_GOOD = 0.5
@@ -55,8 +57,10 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _with_levels(df: DataFrame) -> DataFrame:
-    return (df.withColumn("domain", F.substring_index("host", ".", -2))
-            .withColumn("suffix", F.substring_index("host", ".", -1)))
+    """The suffix of each host, of one part or two, and its registered domain, one part more."""
+    last = [F.substring_index("host", ".", -n) for n in (1, 2, 3)]
+    shared = last[1].rlike(SHARED_SUFFIX)
+    return df.withColumns({"domain": F.when(shared, last[2]).otherwise(last[1]), "suffix": F.when(shared, last[1]).otherwise(last[0])})
 
 
 def _strength(groups: DataFrame, mean: float) -> float:
@@ -79,8 +83,8 @@ def host_reputation(outcomes: DataFrame, seen: DataFrame) -> DataFrame:
     domain, else that of its suffix, else that of the whole.  Returns host,
     labelled, good_share and upper_bound.
     """
-    hosts = _with_levels(outcomes.where(F.col("host").isNotNull() & F.col("outcome").isNotNull())
-                         .groupBy("host").agg(F.count("*").alias("n"), F.sum("outcome").cast("double").alias("good")))
+    hosts = stored(_with_levels(outcomes.where(F.col("host").isNotNull() & F.col("outcome").isNotNull())
+                                .groupBy("host").agg(F.count("*").alias("n"), F.sum("outcome").cast("double").alias("good"))), "hosts")
     good, n = hosts.agg(F.sum("good"), F.sum("n")).first()
     mean = good / n if n else 1.0
     prior: Column = F.lit(mean)

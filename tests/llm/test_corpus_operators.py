@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.llm import (decontamination, quality_classifier, quality_rules, simhash_dedup, source_mix,
                            substring_dedup, suffix_dedup, token_counts, toxicity, url_filter)
@@ -224,3 +225,35 @@ def test_empty_tables(spark, docs):
     assert suffix_dedup.without_repeats(none).count() == 0
     assert simhash_dedup.near_duplicates(none).count() == 0
     assert quality_rules.judge_quality(none).count() == 0
+
+
+def test_owners_below_a_shared_suffix_have_their_own_reputation(spark):
+    outcomes = spark.createDataFrame([("a.bad.co.uk", 0)] * 80 + [("a.good.co.uk", 1)] * 80 + [("x.com", 1)] * 20, "host string, outcome int")
+    seen = spark.createDataFrame([("b.bad.co.uk",), ("b.good.co.uk",)], "host string")
+    share = {r.host: r.good_share for r in url_filter.host_reputation(outcomes, seen).collect()}
+    assert share["b.bad.co.uk"] < 0.3 < 0.7 < share["b.good.co.uk"]
+
+
+def test_quality_without_labelled_rows_is_undecided(spark, docs):
+    model = quality_classifier.fit([], np.zeros(0))
+    assert {r.score for r in quality_classifier.score_quality(docs, model).collect()} == {0.5}
+
+
+@pytest.mark.parametrize("stage", [
+    simhash_dedup.without_near_duplicates, suffix_dedup.with_repeats_removed, source_mix.mixed_documents,
+    lambda d: decontamination.without_overlaps(d, d.selectExpr("doc_id AS item_id", "text").where("doc_id = 9"))])
+def test_stages_keep_any_other_columns(spark, docs, stage):
+    """Also columns named like those that the operators use inside; empty tables stay empty."""
+    names = ["_id", "_key", "_text", "text_key", "row", "docs", "found", "kept", "size", "of", "print", "root"]
+    more = docs.select("doc_id", "text", "source", *(F.col("doc_id").alias(n) for n in names))
+    rows = stage(more).collect()
+    assert rows and all(r[n] == r["doc_id"] for r in rows for n in names)
+    assert set(more.columns) <= set(rows[0].asDict())
+    assert stage(more.limit(0)).count() == 0
+
+
+def test_equal_rows_share_their_part_of_the_mix(spark):
+    docs = spark.createDataFrame([(1, passage(0, 50), "a")] * 40 + [(i, passage(i, 50), "b") for i in range(2, 42)], "doc_id long, text string, source string")
+    rows = source_mix.mixed_documents(docs).groupBy("source").agg(F.sum("taken").alias("taken")).collect()
+    target = {r.source: r.target for r in source_mix.source_targets(docs.groupBy("source").agg((F.count("*") * 50).alias("source_size"))).collect()}
+    assert all(target[r.source] - 40 <= r.taken <= target[r.source] for r in rows) and len(rows) == 2
