@@ -35,7 +35,7 @@ BLOCK_BYTES, BLOCK_DOCS = 1 << 23, 1 << 16
 
 #: Rows with a bucket hold a block's stretches of that bucket.  One row without holds the documents: for each
 #: stretch, in the order of the buckets, how many hold it, and for each of those its place and number of times.
-BLOCKS = "block long, bucket int, stretches array<string>, doc_ids array<long>, sizes array<long>, held binary, places binary, times binary"
+BLOCKS = "block long, bucket int, stretches binary, doc_ids binary, sizes binary, held binary, places binary, times binary"
 
 #: White space as Unicode defines it: Python's class without the four separator controls.
 _STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -56,6 +56,19 @@ def _special_strings(tokenizer) -> re.Pattern | None:
     return re.compile(f"({'|'.join(sorted(names, key=len, reverse=True))})") if names else None
 
 
+def _packed(values: pa.Array) -> bytes:
+    """A column of values as compressed bytes: a quarter of what they take as a row's array."""
+    batch = pa.record_batch([values], ["values"])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> pa.Array:
+    return pa.ipc.open_stream(data).read_next_batch()[0]
+
+
 def _blocks(tokenizer_json: str, buckets: int):
     def block_rows(block: int, ids: pa.Array, texts: list[str], sizes: np.ndarray, special) -> pa.RecordBatch:
         each = [_stretches(t, special) for t in texts]
@@ -68,15 +81,13 @@ def _blocks(tokenizer_json: str, buckets: int):
         pairs, times = np.unique(rank[coded.indices.to_numpy()] << 16 | place, return_counts=True)
         held = np.bincount(pairs >> 16, minlength=len(order))
         filled, starts = np.unique(bucket[order], return_index=True)
-        n, longs = len(filled), pa.list_(pa.int64())
-        lists = pa.ListArray.from_arrays(pa.array([*starts, len(order)], pa.int32()), coded.dictionary.take(pa.array(order)))
-        packed = [x.astype(kind).tobytes() for x, kind in ((held, "<u4"), (pairs & 0xFFFF, "<u2"), (times, "<u4"))]
+        stretches, n = coded.dictionary.take(pa.array(order)), len(filled)
+        lists = [_packed(stretches[a:b]) for a, b in zip(starts, [*starts[1:], len(order)])]
+        of_documents = (ids, pa.array(sizes), pa.array(held.astype(np.uint32)), pa.array((pairs & 0xFFFF).astype(np.uint16)),
+                        pa.array(times.astype(np.uint32)))
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(n + 1, block)), pa.array([*filled.tolist(), None], pa.int32()),
-             pa.concat_arrays([lists, pa.nulls(1, lists.type)]),
-             pa.concat_arrays([pa.nulls(n, longs), pa.array([ids.to_pylist()], longs)]),
-             pa.concat_arrays([pa.nulls(n, longs), pa.array([sizes], longs)]),
-             *(pa.array([None] * n + [x], pa.binary()) for x in packed)],
+            [pa.array(np.full(n + 1, block)), pa.array([*filled.tolist(), None], pa.int32()), pa.array([*lists, None], pa.binary()),
+             *(pa.array([None] * n + [_packed(x)], pa.binary()) for x in of_documents)],
             ["block", "bucket", "stretches", "doc_ids", "sizes", "held", "places", "times"])
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,24 +118,24 @@ def _pieces(tokenizer_json: str):
         current, known = None, {}
         for batch in batches:
             counts = []
-            for bucket, stretches in zip(batch["bucket"].to_pylist(), batch["stretches"].to_pylist()):
+            for bucket, packed in zip(batch["bucket"].to_pylist(), batch["stretches"].to_pylist()):
+                stretches = _unpacked(packed).to_pylist()
                 if bucket != current:
                     current, known = bucket, {}
                 new = [s for s in stretches if s not in known]
                 alone = {s for s in new if special and s[:1] == "\0" and special.fullmatch(s[1:])}
                 coded = tokenizer.encode_batch_fast(["" if s in alone else s for s in new], add_special_tokens=False)
                 known.update((s, 1 if s in alone else len(e)) for s, e in zip(new, coded))
-                counts.append(np.array([known[s] for s in stretches], "<u4").tobytes())
+                counts.append(_packed(pa.array([known[s] for s in stretches], pa.uint32())))
             yield pa.RecordBatch.from_arrays([batch["block"], batch["bucket"], pa.array(counts, pa.binary())], ["block", "bucket", "pieces"])
     return rows
 
 
 def _totals(pieces: pa.Table, documents: pa.Table) -> pa.Table:
     """The documents of a block with their tokens."""
-    each = np.frombuffer(b"".join(pieces.sort_by("bucket")["pieces"].to_pylist()), "<u4")
-    ids, sizes = (documents[c].combine_chunks().flatten() for c in ("doc_ids", "sizes"))
-    held, places, times = (np.frombuffer(documents[c][0].as_py(), kind) for c, kind in (("held", "<u4"), ("places", "<u2"), ("times", "<u4")))
-    tokens = np.bincount(places, np.repeat(each, held).astype(float) * times, minlength=len(ids))
+    each = np.concatenate([np.zeros(0, np.uint32), *(_unpacked(x).to_numpy() for x in pieces.sort_by("bucket")["pieces"].to_pylist())])
+    ids, sizes, held, places, times = (_unpacked(documents[c][0].as_py()) for c in ("doc_ids", "sizes", "held", "places", "times"))
+    tokens = np.bincount(places.to_numpy(), np.repeat(each, held.to_numpy()).astype(float) * times.to_numpy(), minlength=len(ids))
     return pa.table({"doc_id": ids, "n_bytes": sizes, "n_tokens": tokens.astype(np.int64)})
 
 
