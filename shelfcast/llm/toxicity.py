@@ -142,7 +142,13 @@ def fit(texts: list[bytes], labels: np.ndarray) -> ToxicityModel:
         margins = word_margins(buffer, triples) + bias
         good |= {int(w) for h, label in zip(ids, labels) if not label for w in h[np.argsort(-margins[h])[:1]] if w not in known}
     best = np.array([margins[h].max() if len(h) else -3.0 for h in ids])
-    cut = max(np.unique(best), key=lambda c: (labels[best >= c].sum() / labels.sum() + (1 - labels[best < c]).sum() / (1 - labels).sum()) if c < best.max() else 0)
+    values = np.unique(best)
+    cuts = (values[1:] + values[:-1]) / 2 if len(values) > 1 else values
+
+    def balance(c: float) -> float:
+        return labels[best >= c].sum() / labels.sum() + (1 - labels[best < c]).sum() / (1 - labels).sum()
+
+    cut = max(cuts, key=balance)
     return ToxicityModel(triples, bias, 4.0, -4.0 * float(cut))
 
 
