@@ -74,7 +74,8 @@ def _blocks(tokenizer_json: str, buckets: int):
         each = [_stretches(t, special) for t in texts]
         coded = pa.array(chain.from_iterable(each), pa.string()).dictionary_encode()
         bucket = (pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False)) % buckets).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
+        order = pc.sort_indices(coded.dictionary).to_numpy()  # neighbours alike pack well
+        order = order[np.argsort(bucket[order], kind="stable")]
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
         place = np.repeat(np.arange(len(each)), [len(x) for x in each])
