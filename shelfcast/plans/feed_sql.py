@@ -141,3 +141,30 @@ SELECT store_id, count(*) AS alerts, count(DISTINCT product_id) AS products,
        CAST(max(total_sales) AS BIGINT) AS peak_total,
        min(window_end) AS first_alert, max(window_end) AS last_alert
 FROM alerts GROUP BY store_id"""
+
+SURGE_EPISODES_SQL = f"""WITH {EVENT_WINDOWS_CTE},
+alerts AS (
+    SELECT *, coalesce(window_start > lag(window_end) OVER w, true) AS apart
+    FROM window_totals WHERE total_sales > 50
+    WINDOW w AS (PARTITION BY product_id, store_id ORDER BY window_start)),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE apart) OVER (PARTITION BY product_id, store_id ORDER BY window_start) AS episode
+    FROM alerts),
+episodes AS (
+    SELECT product_id, store_id, min(window_start) AS started_at, max(window_end) AS ended_at,
+           count(*) AS alerts, CAST(max(total_sales) AS BIGINT) AS peak_sales
+    FROM numbered GROUP BY product_id, store_id, episode)
+SELECT x.*, (SELECT CAST(sum(e.sales) AS BIGINT) FROM events e
+             WHERE e.product_id IS NOT DISTINCT FROM x.product_id AND e.store_id IS NOT DISTINCT FROM x.store_id
+               AND e.event_time >= x.started_at AND e.event_time < x.ended_at) AS units
+FROM episodes x"""
+
+FORECAST_PRODUCTS_SQL = f"""WITH days AS ({EVENTS_DAILY_ROLLUP_SQL}),
+horizon AS (SELECT max(sale_date) AS last FROM days),
+series AS (SELECT DISTINCT product_id, store_id, last FROM days, horizon WHERE sale_date > last - 28),
+targets AS (SELECT *, last + CAST(d AS INTEGER) AS forecast_date FROM series, range(1, 8) r(d))
+SELECT t.product_id, t.store_id, t.forecast_date, coalesce(sum(d.units), 0) / 4.0::DOUBLE AS predicted_units
+FROM targets t LEFT JOIN days d
+  ON d.product_id IS NOT DISTINCT FROM t.product_id AND d.store_id IS NOT DISTINCT FROM t.store_id
+ AND d.sale_date > t.last - 28 AND dayofweek(d.sale_date) = dayofweek(t.forecast_date)
+GROUP BY t.product_id, t.store_id, t.forecast_date"""

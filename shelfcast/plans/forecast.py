@@ -13,23 +13,27 @@ the history de-duplication.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import with_calendar
 from shelfcast.models.demand_model import (FEATURES, ForestSettings, family_index, fit_forest, fit_linear,
                                            predict)
 from shelfcast.operators.alerts import ALERT_COLUMNS, baseline_table, demand_alerts
 from shelfcast.operators.grid import family_days, future_grid, in_stores
-from shelfcast.operators.series import (DEFAULT_SINCE, DEFAULT_STORES, forecast_features,
+from shelfcast.operators.series import (DEFAULT_SINCE, DEFAULT_STORES, drop_incomplete, forecast_features,
                                         last_observed_date, series_baseline, weekday_profile)
 from shelfcast.schemas import SERIES_KEYS
 from shelfcast.session import checkpoint_root, scratch_path
 from shelfcast.sources.history import load_current_history
 from shelfcast.sources.store import append_run, published
 
+LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ForecastConfig:
@@ -209,3 +213,62 @@ def backtest_rmse(spark: SparkSession, data_dir: str, holdout_days: int = 7) ->
                                   F.sqrt(F.avg(err * err)).alias("rmse"))
                              .select(F.lit(name).alias("model"), "test_rows", "rmse"))
     return results[0].unionByName(results[1])
+
+
+BACKTEST_COLUMNS = ["cutoff", *SERIES_KEYS, "date", "sales", "predicted_sales", "naive_sales"]
+
+
+def replay_forecasts(history: DataFrame, weeks: int = 12, fit_days: int = 62,
+                     forest: ForestSettings = ForestSettings()) -> DataFrame:
+    """The forecasts of the last ``weeks`` weeks as they would have been issued, beside what was sold.
+
+    Each week's model sees only the ``fit_days`` days up to its cutoff and no
+    promotions of the week itself.  ``naive_sales`` repeats the week before.
+    ``history`` is the current history; incomplete rows don't count.  Weeks without
+    rows to fit on, and families that the fit lacks, give no rows.
+    """
+    complete = drop_incomplete(history.select(*SERIES_KEYS, "date", "sales", "onpromotion"))
+    week_before = (Window.partitionBy(*SERIES_KEYS).orderBy(F.unix_date("date")).rangeBetween(-7, -7))
+    rows = materialise(with_calendar(complete.withColumn("naive_sales", F.max("sales").over(week_before))))
+    days = F.date_diff(rows.select(F.max("date")).scalar(), "date")
+    rows = rows.withColumn("days_ago", days)
+    held = {r["week"] for r in rows.select(F.floor(F.col("days_ago") / 7).alias("week")).distinct()
+            .where(F.col("week") < weeks).collect()}
+    replayed = rows.limit(0).select(F.col("date").alias("cutoff"), *SERIES_KEYS, "date", "sales",
+                                    F.col("sales").alias("predicted_sales"), "naive_sales")
+    for week in sorted(held):
+        cutoff = 7 * (week + 1)
+        fitted = rows.where((F.col("days_ago") >= cutoff) & (F.col("days_ago") < cutoff + fit_days))
+        if fitted.isEmpty():
+            continue
+        model = fit_forest(fitted, forest)
+        known = len(model.stages[0].labelsArray[0])
+        issued = rows.where(F.floor(F.col("days_ago") / 7) == week).withColumn("onpromotion", F.lit(0))
+        scored = model.transform(issued).where(F.col("family_idx") < known)
+        ends = F.date_add("date", F.col("days_ago") - cutoff)
+        replayed = replayed.unionByName(scored.withColumn("cutoff", ends).select(*BACKTEST_COLUMNS))
+    return replayed
+
+
+def backtest_report(replayed: DataFrame) -> DataFrame:
+    """Root mean squared errors per cutoff: the forecast's and those of repeating the week before."""
+    def rmse(column: str):
+        error = F.col(column) - F.col("sales")
+        return F.sqrt(F.avg(error * error))
+    return replayed.groupBy("cutoff").agg(F.count(F.lit(1)).alias("rows"), rmse("predicted_sales").alias("forecast_rmse"),
+                                          F.count("naive_sales").alias("naive_rows"), rmse("naive_sales").alias("naive_rmse"))
+
+
+def rolling_forecast_backtest(spark: SparkSession, data_dir: str, weeks: int = 12, fit_days: int = 62) -> DataFrame:
+    """The last twelve week-ahead forecasts beside the actual sales.
+
+    Their errors per cutoff are stored as a report next to the rows, and logged.
+    """
+    complete = drop_incomplete(load_current_history(spark, data_dir).select("date", "sales", "onpromotion"))
+    first = complete.select(F.date_format(F.date_sub(F.max("date"), 7 * weeks + fit_days), "yyyy-MM-dd")).scalar()
+    target = scratch_path(spark, "backtest")
+    replayed = published(replay_forecasts(load_current_history(spark, data_dir, first), weeks, fit_days), target + "/rows")
+    for row in published(backtest_report(replayed), target + "/report").orderBy("cutoff").collect():
+        LOG.info("week after %s: forecast RMSE %.2f, repeated week %.2f", row["cutoff"], row["forecast_rmse"],
+                 float("nan") if row["naive_rmse"] is None else row["naive_rmse"])
+    return replayed

@@ -23,7 +23,7 @@ from shelfcast.session import scratch_path
 from shelfcast.sources import store
 from shelfcast.sources.csv_files import read_csv, write_csv
 from shelfcast.sources.history import (HISTORY_COLUMNS, load_current_history, read_csv_history,
-                                       rejection_reason, valid_history)
+                                       rejection_reason, valid_history, version_periods)
 from shelfcast.sources.tables import read_table, table_path
 
 LOG = logging.getLogger(__name__)
@@ -414,3 +414,8 @@ def daily_demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
              .where(F.col("baseline") > MIN_BASELINE)
              .withColumn("change", change).withColumn("anomaly", anomaly)
              .where(F.col("anomaly").isNotNull()))
+
+
+def sales_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the sales history with the time during which it was current."""
+    return version_periods(valid_history(read_table(spark, data_dir, "daily_sales")))

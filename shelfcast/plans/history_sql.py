@@ -178,3 +178,13 @@ SELECT id, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                 THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS date,
        store_nbr, family, sales, onpromotion, ingested_at
 FROM daily_sales"""
+
+SALES_VERSION_HISTORY_SQL = f"""WITH {VALID_HISTORY_CTE},
+versions AS (
+    SELECT store_nbr, family, date, ingested_at, max(id) AS id
+    FROM valid_history GROUP BY store_nbr, family, date, ingested_at)
+SELECT v.store_nbr, v.family, v.date, v.id, h.sales, h.onpromotion, v.ingested_at AS valid_from,
+       (SELECT min(n.ingested_at) FROM versions n WHERE n.store_nbr = v.store_nbr AND n.family = v.family
+           AND n.date = v.date AND n.ingested_at > v.ingested_at) AS valid_to
+FROM versions v JOIN (SELECT DISTINCT * FROM valid_history) h
+  ON h.id = v.id AND h.ingested_at = v.ingested_at AND h.store_nbr = v.store_nbr AND h.family = v.family AND h.date = v.date"""

@@ -216,11 +216,11 @@ def publish_batch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_latest_run(spark, target, schema=old.schema).select(*PUBLISHED_COLUMNS)
 
 
-def latest_stock(counts: DataFrame) -> DataFrame:
-    """The last usable count of each store and family."""
+def latest_stock(counts: DataFrame, *per: str) -> DataFrame:
+    """The last usable count of each store and family, and of each value of the columns ``per``."""
     usable = counts.where(F.col("family").isNotNull() & F.col("on_hand").isNotNull() & ~F.isnan("on_hand"))
     last = F.max_by(F.struct("on_hand", "capacity", "counted_at"), F.struct("counted_at", "count_id"))
-    return usable.groupBy(*SERIES_KEYS).agg(last.alias("_s")).select(*SERIES_KEYS, "_s.*")
+    return usable.groupBy(*SERIES_KEYS, *per).agg(last.alias("_s")).select(*SERIES_KEYS, *per, "_s.*")
 
 
 def restock_by_capacity(spark: SparkSession, data_dir: str) -> DataFrame:

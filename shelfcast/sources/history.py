@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import strict_date
@@ -70,10 +70,30 @@ def latest_versions(history: DataFrame, keys=HISTORY_KEYS) -> DataFrame:
             .where(F.col("_version") == 1).drop("_version"))
 
 
-def current_history(raw: DataFrame, since: str | None = None, stores: Sequence[int] | None = None) -> DataFrame:
+def version_periods(history: DataFrame) -> DataFrame:
+    """Every version of each store, family and day with the time during which it was current.
+
+    ``valid_from`` is when the version was loaded, ``valid_to`` when the next one
+    was (null for the current version).  Sorted by load time and id, the last row
+    of each load time is its version, and the row after that one ends it.
+    """
+    loads = Window.partitionBy(*HISTORY_KEYS).orderBy("ingested_at", "id")
+    periods = history.withColumn("valid_to", F.lead("ingested_at").over(loads))
+    return (periods.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("ingested_at")))
+            .select(*HISTORY_KEYS, "id", "sales", "onpromotion", F.col("ingested_at").alias("valid_from"), "valid_to"))
+
+
+def history_as_of(periods: DataFrame, moment) -> DataFrame:
+    """The history as it stood at ``moment``, restored from ``version_periods``."""
+    moment = F.lit(moment).cast("timestamp")
+    return (periods.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
+            .withColumnRenamed("valid_from", "ingested_at").select(*HISTORY_COLUMNS))
+
+
+def current_history(raw: DataFrame, since: str | Column | None = None, stores: Sequence[int] | None = None) -> DataFrame:
     """One row per (store_nbr, family, date): the latest valid version.
 
-    ``since`` (a ``yyyy-MM-dd`` text) and ``stores`` bound the raw rows that are
+    ``since`` (a ``yyyy-MM-dd`` text, or a scalar subquery that gives one) and ``stores`` bound the raw rows that are
     read: valid date texts sort like their dates, so both reach the scan.
     """
     if since is not None:
@@ -83,7 +103,7 @@ def current_history(raw: DataFrame, since: str | None = None, stores: Sequence[i
     return latest_versions(valid_history(raw))
 
 
-def load_current_history(spark: SparkSession, data_dir: str, since: str | None = None,
+def load_current_history(spark: SparkSession, data_dir: str, since: str | Column | None = None,
                          stores: Sequence[int] | None = None) -> DataFrame:
     """Current history from the ``daily_sales`` table under ``data_dir``."""
     from shelfcast.sources.tables import read_table
