@@ -18,11 +18,10 @@ WHITE = " \t\n\x0b\x0c\r"
 LEAST_WORDS = 50
 #: Most words in repeated three-word windows, in hundredths.
 MOST_REPEATED = 50
-#: A word is common if it makes up this share of its language's words, so a language has 200 of them at most.
+#: A word is common if it makes up this share of its language's mean text, so a language has 200 of them at most.
 COMMON_SHARE = 1 / 200
-#: Languages with fewer words get no reference; their texts are judged by the base rules alone.
-#: Single long texts sway the reference of a smaller language so much that good texts seem far from it.
-LEAST_REFERENCE_WORDS = 20_000
+#: Shares are summed as whole numbers of this part, so that their order doesn't matter.
+PART = 100_000_000
 #: Largest Jensen-Shannon distances (0 to 1) of a kept text.
 MOST_CLASS_DISTANCE = 0.26
 MOST_WORD_DISTANCE = 0.25
@@ -89,22 +88,32 @@ def base_failed() -> Column:
     return (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
 
 
+def _part(share: Column) -> Column:
+    return F.round(share * PART).cast("long")
+
+
 def language_references(docs: DataFrame) -> DataFrame:
-    """Character classes and common words of each language, counted over all documents.
+    """Character classes and common words of the mean text of each language, over all documents.
 
-    Returns lang, class_shares and word_shares (word to share).  Each language
-    is counted by itself, so no other one changes its reference.
+    Returns lang, class_shares and word_shares (word to share).  Every text long
+    enough for the base rules counts alike, whatever its length, so a single long
+    text doesn't sway a small language.  Each language is counted by itself, so no
+    other one changes its reference.
     """
     known = docs.where(F.col("lang").isNotNull()).select("lang", "text")
-    sums = with_words_and_classes(known).groupBy("lang").agg(
-        F.sum(F.size("own")).alias("total"), *(F.sum(F.get("classes", F.lit(i))).alias(f"c{i}") for i in range(6)))
-    kept = stored(sums.where(F.col("total") >= LEAST_REFERENCE_WORDS), "language-sums")
-    used = known.select("lang", F.explode(words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
-    common = (used.join(kept.select("lang", "total"), "lang").where(F.col("count") >= COMMON_SHARE * F.col("total"))
-              .groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("word", F.col("count") / F.col("total")))).alias("word_shares")))
-    chars = sum((F.col(f"c{i}") for i in range(1, 6)), F.col("c0"))
+    long_enough = F.size("own") >= LEAST_WORDS
+    chars = _total(F.col("classes"))
+    sums = (with_words_and_classes(known).where(long_enough).groupBy("lang")
+            .agg(F.count(F.lit(1)).alias("texts"), *(F.sum(_part(F.get("classes", F.lit(i)) / chars)).alias(f"c{i}") for i in range(6))))
+    kept = stored(sums, "language-sums")
+    split = known.select("lang", words(F.col("text")).alias("own")).where(long_enough)
+    used = (split.select("lang", _part(1 / F.size("own")).alias("part"), F.explode("own").alias("word"))
+            .groupBy("lang", "word").agg(F.sum("part").alias("parts")))
+    share = F.col("parts") / (F.col("texts") * PART)
+    common = (used.join(kept.select("lang", "texts"), "lang").where(share >= COMMON_SHARE)
+              .groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("word", share))).alias("word_shares")))
     return stored(kept.join(common, "lang", "left").select(
-        "lang", F.array(*(F.col(f"c{i}") / chars for i in range(6))).alias("class_shares"),
+        "lang", F.array(*(F.col(f"c{i}") / (F.col("texts") * PART) for i in range(6))).alias("class_shares"),
         F.coalesce("word_shares", F.create_map().cast("map<string,double>")).alias("word_shares")), "language-references")
 
 
@@ -125,8 +134,7 @@ def judge_quality(docs: DataFrame, most_class_distance: float = MOST_CLASS_DISTA
 
     ``docs`` needs doc_id, text and lang; repeated rows are judged each.  A
     text fails if it is short, mostly repeats itself, or lies too far from its
-    language.  Without a language, or with one too small for a reference, the
-    distances are null and only the base rules count.
+    language.  Without a language the distances are null and only the base rules count.
     """
     references = language_references(docs)
     own = text_features(docs).join(references, "lang", "left")

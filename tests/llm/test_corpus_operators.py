@@ -1,6 +1,7 @@
 """Corpus operators against brute force, on small rows with nulls, repeated rows and clashing columns."""
 
 import hashlib
+import math
 import os
 import re
 from collections import Counter
@@ -124,6 +125,38 @@ def test_quality_counts_match_brute_force(docs):
         sorted(((i, *counts(t)) for i, t in ROWS), key=str)
 
 
+def test_distances_match_brute_force(spark):
+    texts = [passage(5 * i, 60 + 30 * i) + " And 12 | more," for i in range(6)] + [passage(0, 3000) + " x" * 100]
+
+    def shares(counts):
+        total = sum(counts.values())
+        return {k: n / total for k, n in counts.items()}
+
+    def kinds(text):
+        return shares(Counter("space" if c in " \t\n" else "symbol" if c in "#*$%&|<>" else "digit" if c.isdigit() else
+                              "upper" if c.isupper() else "lower" if c.islower() else "other" for c in text))
+
+    def mean(histograms):
+        return {k: sum(h.get(k, 0) for h in histograms) / len(histograms) for k in {k for h in histograms for k in h}}
+
+    def distance(p, q):
+        def side(a, b):
+            return sum(x * math.log2(2 * x / (x + b.get(k, 0))) for k, x in a.items() if x > 0)
+        return math.sqrt(max(0.0, (side(p, q) + side(q, p)) / 2))
+
+    def folded(histogram, common):
+        held = {w: histogram.get(w, 0) for w in common}
+        return held | {"all other words": max(0.0, 1 - sum(held.values()))}
+
+    by_kind, by_word = [kinds(t) for t in texts], [shares(Counter(WORD.findall(t))) for t in texts]
+    typical = mean(by_word)
+    common = {w for w, share in typical.items() if share >= 1 / 200}
+    got = quality_rules.judge_quality(spark.createDataFrame([(i, t, "fo") for i, t in enumerate(texts)], "doc_id long, text string, lang string"))
+    for row in got.collect():
+        assert row.class_distance == pytest.approx(distance(mean(by_kind), by_kind[row.doc_id]), abs=1e-5)
+        assert row.word_distance == pytest.approx(distance(folded(typical, common), folded(by_word[row.doc_id], common)), abs=1e-5)
+
+
 def test_small_languages_are_judged_by_their_own_reference(spark):
     table = " ".join(f"{i} | {i * 7}" for i in range(100))
     small = spark.createDataFrame([*((i, passage(50 * i, 400), "fo") for i in range(60)), (60, table, "fo")], "doc_id long, text string, lang string")
