@@ -32,7 +32,9 @@ def _latest_attempts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], f"{schema}, trigger bigint, attempt string")
     rows = spark.read.schema(f"{schema}, trigger bigint, attempt string").parquet(path)
-    return rows.join(rows.groupBy("trigger").agg(F.max("attempt").alias("attempt")), ["trigger", "attempt"])
+    latest = rows.select("trigger", "attempt").distinct().groupBy("trigger").agg(F.max("attempt").alias("attempt"))
+    # One row for each trigger: sent to the rows, which so never gather by trigger.
+    return rows.join(F.broadcast(latest), ["trigger", "attempt"])
 
 
 def _maxima_before(spark: SparkSession, sink: str, trigger: int | None) -> DataFrame:
@@ -70,7 +72,9 @@ def run_until_idle(spark: SparkSession, config: StreamConfig, delay_seconds: int
 
 def counted_totals(spark: SparkSession, sink: str) -> DataFrame:
     """The total of each window, product and store, without the events that came too late."""
-    return (_latest_attempts(spark, f"{sink.rstrip('/')}/totals", TOTALS).groupBy("window_start", "window_end", *WINDOW_KEYS[1:])
+    keys = ["window_start", "window_end", *WINDOW_KEYS[1:]]
+    # A trigger holds a window once, so sums before the shuffle would only take memory.
+    return (_latest_attempts(spark, f"{sink.rstrip('/')}/totals", TOTALS).repartition(*keys).groupBy(*keys)
             .agg(F.sum("total_sales").alias("total_sales")))
 
 
