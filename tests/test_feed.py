@@ -5,7 +5,9 @@ import datetime as dt
 
 from shelfcast.functions.events import parse_events
 from shelfcast.operators.windows import flatten_windows, surge_alerts, window_totals
+from shelfcast.plans import feed
 from shelfcast.plans.feed import first_deliveries, quarantine_lines
+from shelfcast.schemas import POS_LINE
 
 UTC = dt.timezone.utc
 
@@ -81,3 +83,19 @@ def test_redelivery_keeps_first_copy(spark):
 def test_parse_plan_stays_in_jvm(spark):
     plan = parse_events(_lines(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_a_larger_feed_gives_more_partitions_of_first_deliveries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed, "LINES_PER_PARTITION", 20)
+    at = dt.datetime(2024, 1, 15, 9, tzinfo=UTC)
+    texts = [f'{{"timestamp": "2024-01-15T08:00:00", "product_id": "P{i}", "store_id": "S1", "sales": 60}}' for i in range(200)]
+    rows = [(i, 1, at, text) for i, text in enumerate(texts + texts)]
+    spark.createDataFrame(rows, POS_LINE).write.parquet(str(tmp_path / "pos_lines.parquet"))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    events = feed.first_delivery_events(spark, str(tmp_path))
+    assert events.count() == 200
+    assert events.sparkSession.conf.get("spark.sql.shuffle.partitions") == "20"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+    alerts = feed.surge_alerts_dedup_lines(spark, str(tmp_path))
+    assert alerts.sparkSession.conf.get("spark.sql.shuffle.partitions") == usual
+    assert alerts.count() == 400 and {r["total_sales"] for r in alerts.collect()} == {60}
